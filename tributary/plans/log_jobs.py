@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from tributary.operators import log_questions as q
 from tributary.operators import logparse as lp
 from tributary.plans.common import parsed_logs, watchlist
-from tributary.schemas import LOG_COLUMNS, LOG_SCHEMA
+from tributary.schemas import LOG_COLUMNS, LOG_SCHEMA, WATCHLIST_SCHEMA
 from tributary.session import work_path
+from tributary.sources import jdbc as jdbc_io
 from tributary.sources import logs as io
+from tributary.sources import repos as repo_io
 from tributary.tables import read_table
 
 # The flagship question as SQL over the registered views ``logs`` and
@@ -261,3 +263,62 @@ def read_json_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     io.csv_to_json(parsed_logs(spark, tables_dir), out)
     return io.read_json_table(spark, out, LOG_SCHEMA)
 
+
+
+REPORT_COLUMNS = ("question", "rank", "item", "n")
+
+
+def _stored_forms(spark: SparkSession, logs: DataFrame, repos: DataFrame, out: str,
+                  jdbc: dict | None) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Write both tables in every storage form and read each form back."""
+    forms: dict[str, tuple[DataFrame, DataFrame]] = {}
+    io.write_logs_csv(logs, f"{out}/csv/logs")
+    repo_io.write_repos_csv(repos, f"{out}/csv/repos", header=False)
+    forms["csv"] = (io.read_table_csv(spark, f"{out}/csv/logs", LOG_SCHEMA),
+                    io.read_table_csv(spark, f"{out}/csv/repos", WATCHLIST_SCHEMA))
+    io.csv_to_json(logs, f"{out}/json/logs")
+    io.csv_to_json(repos, f"{out}/json/repos")
+    forms["json"] = (io.read_json_table(spark, f"{out}/json/logs", LOG_SCHEMA, null_text=io.NULL_TEXT),
+                     io.read_json_table(spark, f"{out}/json/repos", WATCHLIST_SCHEMA,
+                                        null_text=io.NULL_TEXT))
+    if jdbc is not None:
+        url, props = jdbc["url"], jdbc.get("properties", {})
+        jdbc_io.write_db_table(logs, url, jdbc.get("logs_table", "crawl_logs"), props)
+        jdbc_io.write_db_table(repos, url, jdbc.get("repos_table", "watchlist"), props)
+        forms["database"] = (
+            jdbc_io.read_db_table(spark, url, jdbc.get("logs_table", "crawl_logs"), props),
+            jdbc_io.read_db_table(spark, url, jdbc.get("repos_table", "watchlist"), props))
+    io.write_by_client(logs, f"{out}/parquet/logs")
+    repos.write.mode("overwrite").parquet(f"{out}/parquet/repos")
+    forms["parquet"] = (io.read_by_client(spark, f"{out}/parquet/logs"),
+                        spark.read.schema(WATCHLIST_SCHEMA).parquet(f"{out}/parquet/repos"))
+    return forms
+
+
+def multi_source_log_report(spark: SparkSession, tables_dir: str,
+                            jdbc: dict | None = None) -> DataFrame:
+    """The standard report computed on every stored form of the tables.
+
+    The log table is stored once (``store_log_table``), then written and read
+    back as CSV with NULL, JSON Lines, Parquet by client and, when ``jdbc``
+    gives a connection (``url``, ``properties``), a database table. Each
+    form's report must equal the report on the original tables, or the job
+    raises. Returns ``source, question, rank, item, n`` as stored.
+    """
+    out = work_path(spark, "multi_source")
+    stored = store_log_table(spark, _raw(spark, tables_dir), f"{out}/etl")
+    logs = spark.read.schema(LOG_SCHEMA).parquet(stored.table_path)
+    repos = watchlist(spark, tables_dir).select(*WATCHLIST_SCHEMA.fieldNames())
+    q.log_question_report(logs, repos).write.mode("overwrite").parquet(f"{out}/baseline")
+    baseline = spark.read.parquet(f"{out}/baseline")
+    for source, (src_logs, src_repos) in _stored_forms(spark, logs, repos, out, jdbc).items():
+        (q.log_question_report(src_logs, src_repos).select(F.lit(source).alias("source"), "*")
+         .write.mode("append").parquet(f"{out}/report"))
+    report = spark.read.parquet(f"{out}/report")
+    # Both sides hold at most a few dozen rows per source.
+    expected = {tuple(r) for r in baseline.select(*REPORT_COLUMNS).collect()}
+    for source in [r.source for r in report.select("source").distinct().collect()]:
+        got = report.filter(F.col("source") == source).select(*REPORT_COLUMNS).collect()
+        if sorted(map(tuple, got), key=repr) != sorted(expected, key=repr) or len(got) != len(expected):
+            raise RuntimeError(f"stored form {source!r} disagrees with the original tables")
+    return report.select("source", *REPORT_COLUMNS)
