@@ -15,7 +15,7 @@ DEFAULT_PREFIX = "crawler-"
 DEFAULT_API_BASE = "https://api.codeforge.test"
 
 # Characters stripped from both ends of a raw line: space, tab, CR, LF.
-_EDGE_SPACE = r"\A[ \t\r\n]+|[ \t\r\n]+\z"
+EDGE_SPACE = " \t\r\n"
 
 
 def _lit(s: str) -> Column:
@@ -28,7 +28,7 @@ def clean_line(value: Column, prefix: str = DEFAULT_PREFIX) -> Column:
     Deletes every ``prefix``, turns ' -- ' into ', ' and '.rb:' into ',';
     each rewrite applies to the whole line, message included.
     """
-    v = F.regexp_replace(value, _EDGE_SPACE, "")
+    v = F.btrim(value, F.lit(EDGE_SPACE))
     if prefix:
         v = F.replace(v, _lit(prefix), _lit(""))
     v = F.replace(v, _lit(" -- "), _lit(", "))
@@ -47,8 +47,12 @@ def first_word(text: Column) -> Column:
 
 
 def last_word(text: Column) -> Column:
-    """The last white-space-separated word, or NULL when there is none."""
-    w = F.regexp_extract(text, r"(\S+)\s*\z", 1)
+    """The last white-space-separated word, or NULL when there is none.
+
+    Trailing white space is cut first, then the text is split on white
+    space; both steps are linear in the text length.
+    """
+    w = F.element_at(F.split(F.regexp_replace(text, r"\s+\z", ""), r"\s+"), -1)
     return F.when(w != "", w)
 
 

@@ -24,7 +24,11 @@ def split_log_fields(lines: DataFrame, prefix: str = lf.DEFAULT_PREFIX,
     ``n_parts`` counts the parts (1-5); absent parts are NULL.
     """
     keep = [c for c in lines.columns if c != value_col]
-    parts = lines.select(*keep, lf.split_parts(lf.clean_line(F.col(value_col), prefix)).alias("_parts"))
+    # The split array comes out of a one-element generator: later filters on
+    # the parts cannot be pushed below it, so each line is cleaned and split
+    # once instead of once per predicate and once more for the projection.
+    split = lf.split_parts(lf.clean_line(F.col(value_col), prefix))
+    parts = lines.select(*keep, F.explode(F.array(split)).alias("_parts"))
     fields = [F.get(F.col("_parts"), i).alias(name) for i, name in enumerate(HEADER_FIELDS)]
     return parts.select(*keep, F.size("_parts").cast("int").alias("n_parts"), *fields,
                         F.get(F.col("_parts"), 4).alias("message"))

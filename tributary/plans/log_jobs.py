@@ -207,9 +207,14 @@ def crawl_log_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_question_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The twelve standard questions in one table, over a stored parse."""
-    result = store_log_table(spark, _raw(spark, tables_dir), work_path(spark, "log_report"))
-    logs = spark.read.schema(LOG_SCHEMA).parquet(result.table_path)
+    """The twelve standard questions in one table.
+
+    The raw lines are parsed once into a stored table; each question then
+    reads only the columns it needs from that copy.
+    """
+    table = f"{work_path(spark, 'log_report')}/logs"
+    parsed_logs(spark, tables_dir).write.mode("overwrite").parquet(table)
+    logs = spark.read.schema(LOG_SCHEMA).parquet(table)
     return q.log_question_report(logs, watchlist(spark, tables_dir))
 
 
