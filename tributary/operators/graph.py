@@ -1,9 +1,12 @@
 """Link analysis on a directed edge table ``src, dst`` (BIGINT ids).
 
 Repeated edges and self-loops count each time they occur. Iterative
-algorithms keep the edges, folded to one row per distinct (src, dst) with
-its multiplicity, and cut lineage with reliable checkpoints in the shared
-checkpoint folder, so a lost executor recomputes at most a few rounds.
+algorithms fold the edges to one row per distinct (src, dst) with its
+multiplicity and keep them partitioned by the join key in a reliable
+checkpoint, so rounds shuffle only the per-vertex vectors. Those vectors are
+checkpointed to the shared folder every few rounds (every round for HITS,
+whose norms read each vector twice), which cuts the plan and bounds what a
+lost executor recomputes.
 Per-vertex sums use partial aggregation, so a vertex that receives a large
 share of all edges is reduced before the shuffle.
 """
@@ -78,7 +81,7 @@ def vertex_index(edges: DataFrame, start: int = 1, partitions: int | None = None
     ranged = (graph_vertices(edges).repartitionByRange(n, "id").sortWithinPartitions("id")
               .withColumn("part", F.spark_partition_id())
               .withColumn("row_id", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+              .checkpoint(eager=True))  # the ids must not be recomputed differently
     sizes = ranged.groupBy("part").agg(F.count(F.lit(1)).alias("size"), F.min("row_id").alias("first"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition, so this window and the broadcast stay small.
@@ -102,6 +105,8 @@ def _pagerank_loop(edges: DataFrame, teleport: DataFrame, reset: float, iteratio
                    checkpoint_every: int) -> DataFrame:
     """Fixed-iteration PageRank; ``teleport`` is ``id, t`` for every vertex."""
     checkpoint_root(edges.sparkSession)
+    # The edges keep their partitioning by source across rounds (a checkpoint
+    # keeps it, a Parquet copy would not), so each round shuffles only ranks.
     wedges = _weighted_edges(edges).repartition("src").checkpoint(eager=True)
     base = teleport.checkpoint(eager=True)
     ranks = base.select("id", F.col("t").alias("r"))
@@ -201,18 +206,26 @@ def l2_normalize(scores: DataFrame) -> DataFrame:
 
     The norm is a scalar subquery, so no row is collected or cross-joined.
     """
-    norm = scores.agg(F.sqrt(F.sum(F.col("score") * F.col("score")))).scalar()
-    return scores.select("id", F.when(norm > 0, F.col("score") / norm).alias("score"))
+    return _normalized(scores)
+
+
+def _normalized(raw: DataFrame) -> DataFrame:
+    norm = raw.agg(F.sqrt(F.sum(F.col("score") * F.col("score")))).scalar()
+    return raw.select("id", F.when(norm > 0, F.col("score") / norm).alias("score"))
 
 
 def _hits_rounds(edges: DataFrame, iterations: int, init: str, on_round=None):
+    """Runs the rounds. Each raw vector is checkpointed once (which also cuts
+    the plan), and its norm and normalized scores are read from that copy."""
     checkpoint_root(edges.sparkSession)
-    folded = _fold(edges).checkpoint(eager=True)
+    # One copy of the edges partitioned by each join key, kept across rounds.
+    by_src = _fold(edges).repartition("src").checkpoint(eager=True)
+    by_dst = _fold(edges).repartition("dst").checkpoint(eager=True)
     hubs = hits_seed(edges, init)
     auths = None
     for i in range(1, iterations + 1):
-        auths = l2_normalize(authority_step(edges, hubs, folded)).checkpoint(eager=True)
-        hubs = l2_normalize(hub_step(edges, auths, folded)).checkpoint(eager=True)
+        auths = _normalized(authority_step(edges, hubs, by_src).checkpoint(eager=True))
+        hubs = _normalized(hub_step(edges, auths, by_dst).checkpoint(eager=True))
         if on_round is not None:
             on_round(i, auths, hubs)
     return auths, hubs
@@ -245,18 +258,20 @@ def _ranked(scores: DataFrame, iteration: int, role: str, k: int) -> DataFrame:
 
 def hits_trace(edges: DataFrame, iterations: int = 10, init: str = "range", k: int = 20) -> DataFrame:
     """Top ``k`` authorities and hubs after every round:
-    ``iteration, role, rank, id, score``."""
-    parts: list[DataFrame] = []
+    ``iteration, role, rank, id, score``.
+
+    Each round's top ``k`` rows are taken while that round's vectors are
+    cached; the report holds at most ``2 * k * iterations`` rows.
+    """
+    rows: list = []
 
     def keep(i, auths, hubs):
-        parts.append(_ranked(auths, i, "authority", k))
-        parts.append(_ranked(hubs, i, "hub", k))
+        rows.extend(_ranked(auths, i, "authority", k).collect())
+        rows.extend(_ranked(hubs, i, "hub", k).collect())
 
     _hits_rounds(edges, iterations, init, keep)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    schema = "iteration int, role string, rank int, id bigint, score double"
+    return edges.sparkSession.createDataFrame([tuple(r) for r in rows], schema)
 
 
 def ranked_top(scores: DataFrame, measure: str, column: str, k: int = 5) -> DataFrame:

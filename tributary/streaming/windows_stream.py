@@ -69,20 +69,26 @@ def _window_fold(capacity: int, origin_us: int):
             table = m.BoundedTable(capacity)
             buf = pd.DataFrame({"ts": [], "event_id": [], "user_id": [], "slot": []}, dtype="int64")
 
-        if state.hasTimedOut:
-            ready, rest = buf, buf.iloc[0:0]
-        else:
+        end_ms = (origin_us + trial * width * w.MICROS_PER_MINUTE) // 1000
+        watermark_ms = state.getCurrentWatermarkMs()
+        if not state.hasTimedOut:
             new = [p[["ts_us", "event_id", "user_id", "slot"]].rename(columns={"ts_us": "ts"})
                    for p in pdfs]
             if new:
                 buf = pd.concat([buf, *new], ignore_index=True).astype("int64")
             buf = buf.drop_duplicates("event_id")
-            watermark_us = state.getCurrentWatermarkMs() * 1000
-            ready, rest = buf[buf["ts"] < watermark_us], buf[buf["ts"] >= watermark_us]
+        # A window is final once the watermark has passed its end, whether a
+        # timeout fired or one batch moved the watermark past it.
+        closed = state.hasTimedOut or end_ms <= watermark_ms
+        if closed:
+            ready, rest = buf, buf.iloc[0:0]
+        else:
+            ready = buf[buf["ts"] < watermark_ms * 1000]
+            rest = buf[buf["ts"] >= watermark_ms * 1000]
         for u, s in ready.sort_values(["ts", "event_id"])[["user_id", "slot"]].itertuples(index=False):
             table.add(int(u), int(s))
 
-        if state.hasTimedOut:
+        if closed:
             state.remove()
             rows = table.rows()
             yield pd.DataFrame({
@@ -96,8 +102,7 @@ def _window_fold(capacity: int, origin_us: int):
             state.update((table.users, [table.counts[u] for u in table.users], table.n,
                           rest["ts"].tolist(), rest["event_id"].tolist(),
                           rest["user_id"].tolist(), rest["slot"].tolist()))
-            end_us = origin_us + trial * width * w.MICROS_PER_MINUTE
-            state.setTimeoutTimestamp(end_us // 1000)
+            state.setTimeoutTimestamp(end_ms)
     return fold
 
 
