@@ -304,15 +304,15 @@ def multi_source_log_report(spark: SparkSession, tables_dir: str,
                             jdbc: dict | None = None) -> DataFrame:
     """The standard report computed on every stored form of the tables.
 
-    The log table is stored once (``store_log_table``), then written and read
+    The log table is parsed and stored once, then written and read
     back as CSV with NULL, JSON Lines, Parquet by client and, when ``jdbc``
     gives a connection (``url``, ``properties``), a database table. Each
     form's report must equal the report on the original tables, or the job
     raises. Returns ``source, question, rank, item, n`` as stored.
     """
     out = work_path(spark, "multi_source")
-    stored = store_log_table(spark, _raw(spark, tables_dir), f"{out}/etl")
-    logs = spark.read.schema(LOG_SCHEMA).parquet(stored.table_path)
+    parsed_logs(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/logs")
+    logs = spark.read.schema(LOG_SCHEMA).parquet(f"{out}/logs")
     repos = watchlist(spark, tables_dir).select(*WATCHLIST_SCHEMA.fieldNames())
     q.log_question_report(logs, repos).write.mode("overwrite").parquet(f"{out}/baseline")
     baseline = spark.read.parquet(f"{out}/baseline")
