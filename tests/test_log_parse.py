@@ -97,6 +97,8 @@ JOBS = [
     (J.read_table_csv, S.PARSE_LOGS_SQL),
     (J.read_json_table, S.PARSE_LOGS_SQL),
     (J.client_lookup_layout, S.CLIENT_LOOKUP_LAYOUT_SQL),
+    (J.client_failure_rates, S.CLIENT_FAILURE_RATES_SQL),
+    (J.watchlist_coverage, S.WATCHLIST_COVERAGE_SQL),
 ]
 
 
@@ -109,6 +111,7 @@ def test_log_job_matches_sql(spark, duck_small, job, sql):
     (J.parse_logs, S.PARSE_LOGS_SQL), (J.log_question_report, S.LOG_QUESTION_REPORT_SQL),
     (J.client_repo_counts, S.CLIENT_REPO_COUNTS_SQL), (J.read_table_csv, S.PARSE_LOGS_SQL),
     (J.read_json_table, S.PARSE_LOGS_SQL), (J.write_by_client, S.PARSE_LOGS_SQL),
+    (J.watchlist_coverage, S.WATCHLIST_COVERAGE_SQL), (J.client_failure_rates, S.CLIENT_FAILURE_RATES_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_log_job_on_odd_rows(spark, duck_odd, job, sql):
     assert_same_rows(job(spark, data_dir("odd")), sql, duck_odd)

@@ -180,16 +180,6 @@ def watchlist_records(logs: DataFrame, repos: DataFrame, failed_only: bool = Fal
     return rows.select("request_status", "url").join(watched, "url").select("request_status", "url")
 
 
-# Questions of the standard report, in report order, with their kind.
-REPORT_QUESTIONS = (
-    ("count_records", "count"), ("count_level", "count"), ("count_api_repos", "count"),
-    ("top_clients", "top"), ("top_failing_clients", "top"), ("busiest_hour", "top"),
-    ("busiest_repo", "top"), ("top_failing_keys", "top"), ("count_client_repos", "count"),
-    ("count_watchlist", "count"), ("count_watchlist_records", "count"),
-    ("top_failing_watchlist", "top"),
-)
-
-
 def _as_count(question: str, df: DataFrame) -> DataFrame:
     return df.select(F.lit(question).alias("question"), F.lit(1).alias("rank"),
                      F.lit(None).cast("string").alias("item"), F.col("n").cast("bigint"))
@@ -227,3 +217,36 @@ def log_question_report(logs: DataFrame, repos: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def client_failure_rates(logs: DataFrame) -> DataFrame:
+    """Per client: API requests, failed ones and the failed share.
+
+    ``downloader_id, requests, failed, failed_share`` for every client with at
+    least one API client row; one pass with partial aggregation.
+    """
+    api = logs.filter(F.col("retrieval_stage") == "api_client")
+    per = api.groupBy("downloader_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(F.col("request_status") == "Failed", 1)).alias("failed"))
+    return per.withColumn("failed_share", F.col("failed") / F.col("requests"))
+
+
+def watchlist_coverage(logs: DataFrame, repos: DataFrame,
+                       max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Per watchlist row: how many log rows and distinct clients touched its URL.
+
+    ``id, url, log_rows, clients``; watched repositories never seen get 0.
+    Log rows are first reduced to distinct (url, client) pairs with counts,
+    restricted to watched URLs through a checked broadcast when it fits.
+    """
+    urls = repos.filter(F.col("url").isNotNull()).select("url").distinct()
+    rows = logs.filter(F.col("url").isNotNull()).select("url", "downloader_id")
+    if fits_broadcast(urls, max_broadcast_rows):
+        rows = rows.join(F.broadcast(urls), "url", "left_semi")
+    pairs = rows.groupBy("url", "downloader_id").agg(F.count(F.lit(1)).alias("hits"))
+    per_url = pairs.groupBy("url").agg(F.sum("hits").alias("log_rows"),
+                                       F.count(F.lit(1)).alias("clients"))
+    return (repos.select("id", "url").join(per_url, "url", "left")
+            .select("id", "url", F.coalesce("log_rows", F.lit(0)).cast("bigint").alias("log_rows"),
+                    F.coalesce("clients", F.lit(0)).cast("bigint").alias("clients")))

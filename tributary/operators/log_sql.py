@@ -170,3 +170,15 @@ LOG_QUESTION_REPORT_SQL = "\nUNION ALL\n".join([
     _count_part("count_watchlist_records", COUNT_WATCHLIST_RECORDS_SQL),
     _top_part("top_failing_watchlist", TOP_FAILING_WATCHLIST_SQL, "url"),
 ])
+
+CLIENT_FAILURE_RATES_SQL = f"""{_LOGS}
+SELECT downloader_id, COUNT(*) AS requests,
+       COUNT(*) FILTER (WHERE request_status = 'Failed') AS failed,
+       COUNT(*) FILTER (WHERE request_status = 'Failed') / COUNT(*) AS failed_share
+FROM logs WHERE retrieval_stage = 'api_client' GROUP BY downloader_id"""
+
+WATCHLIST_COVERAGE_SQL = f"""{_LOGS}
+SELECT r.id, r.url, CAST(COUNT(l.url) AS BIGINT) AS log_rows,
+       CAST(COUNT(DISTINCT l.downloader_id) AS BIGINT) AS clients
+FROM watchlist r LEFT JOIN logs l ON l.url = r.url
+GROUP BY r.id, r.url"""

@@ -327,3 +327,13 @@ def multi_source_log_report(spark: SparkSession, tables_dir: str,
         if sorted(map(tuple, got), key=repr) != sorted(expected, key=repr) or len(got) != len(expected):
             raise RuntimeError(f"stored form {source!r} disagrees with the original tables")
     return report.select("source", *REPORT_COLUMNS)
+
+
+def client_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """API requests, failures and failed share per client."""
+    return q.client_failure_rates(parsed_logs(spark, tables_dir))
+
+
+def watchlist_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log rows and distinct clients per watched repository, unseen ones included."""
+    return q.watchlist_coverage(parsed_logs(spark, tables_dir), watchlist(spark, tables_dir))
