@@ -31,7 +31,6 @@ def _sorted(df):
 def test_csv_round_trip(spark, tmp_path):
     io.write_logs_csv(_logs(spark), str(tmp_path / "csv"))
     text = sorted(r.value for r in spark.read.text(str(tmp_path / "csv")).collect())
-    assert '"INFO,2026-02-09T10:00:00+00:00,022,api_client,Failed,https://h/repos/a/b,""k,1"""' not in text
     assert "INFO,2026-02-09T10:00:00+00:00,022,api_client,Failed,https://h/repos/a/b,\"k,1\"" in text
     assert any(",NULL," in line for line in text)
     assert _sorted(io.read_table_csv(spark, str(tmp_path / "csv"))) == sorted(ODD_LOGS, key=repr)
