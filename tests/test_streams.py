@@ -82,7 +82,7 @@ def test_filter_posts_rules(spark):
     assert kept == [1, 6, 7, 8]
 
 
-def _fold_reference(pdf: pd.DataFrame, capacity: int, seed: int) -> set:
+def _plain_fold(pdf: pd.DataFrame, capacity: int, seed: int) -> set:
     out = set()
     for (width, trial), grp in pdf.groupby(["width_min", "trial"]):
         order, counts, n = [], {}, 0
@@ -109,7 +109,7 @@ def _fold_reference(pdf: pd.DataFrame, capacity: int, seed: int) -> set:
 def test_bounded_counts_match_plain_fold(spark, capacity):
     windowed = w.assign_windows(SJ.filter_posts(spark, data_dir("sf0.01")), trials=None)
     got = {tuple(r) for r in m.bounded_user_counts(windowed, capacity=capacity).collect()}
-    assert got == _fold_reference(windowed.toPandas(), capacity, 42)
+    assert got == _plain_fold(windowed.toPandas(), capacity, 42)
     assert max(sum(1 for g in got if g[:2] == k[:2]) for k in got) <= capacity
 
 
