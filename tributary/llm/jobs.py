@@ -5,10 +5,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.llm import ngram_join
+from tributary.llm import ngram_join, quality_rules
 from tributary.tables import read_table
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near duplicates."""
     return ngram_join.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def quality_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's measurements, failed rules and the current policy's decision."""
+    ledger = quality_rules.rule_ledger(read_table(spark, tables_dir, "documents"))
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         quality_rules.fails_policy("base").alias("base_failed"),
+                         (~quality_rules.fails_policy()).alias("kept"), "n_lines", "failures")
