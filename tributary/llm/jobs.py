@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.llm import ngram_join, quality_rules
+from tributary.llm import ngram_join, packing, quality_rules, token_counts
+from tributary.llm.tokenizer import tokenizer_path
+from tributary.session import work_path
 from tributary.tables import read_table
 
 
@@ -20,3 +22,14 @@ def quality_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          quality_rules.fails_policy("base").alias("base_failed"),
                          (~quality_rules.fails_policy()).alias("kept"), "n_lines", "failures")
+
+
+def token_counts_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token count, by a count table that this run starts."""
+    return token_counts.count_tokens(read_table(spark, tables_dir, "documents"),
+                                     tokenizer_path("byte_bpe_50k.json"), work_path(spark, "token-counts"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces with their places in training sequences."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
