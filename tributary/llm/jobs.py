@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.llm import ngram_join, packing, quality_rules, token_counts
+from tributary.llm import license_scan, ngram_join, packing, quality_rules, token_counts, toxicity, url_tree
 from tributary.llm.tokenizer import tokenizer_path
 from tributary.session import work_path
 from tributary.tables import read_table
@@ -33,3 +33,19 @@ def token_counts_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces with their places in training sequences."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels that are not held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    return toxicity.score_documents(docs, toxicity.train(docs, read_table(spark, tables_dir, "labels")))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's host, path, rule and verdict."""
+    return url_tree.judge_urls(read_table(spark, tables_dir, "pages"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's license phrases and matched notices."""
+    return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))

@@ -71,11 +71,15 @@ class Words:
     ends: np.ndarray
 
 
-def hash_words(texts: list[bytes], lower: bool = True) -> Words:
-    """Hashes the words of ``texts``; ``lower`` folds A-Z to a-z first."""
+def hash_words(texts: list[bytes], lower: bool = True, between: np.ndarray = _IS_SPACE) -> Words:
+    """Hashes the words of ``texts``; ``lower`` folds A-Z to a-z first.
+
+    ``between`` tells for each of the 256 byte values whether it separates words;
+    the line feed must.
+    """
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     text_at = np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts]))).astype(np.int64)
-    inside = np.concatenate(([False], ~_IS_SPACE[data]))
+    inside = np.concatenate(([False], ~between[data]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[0::2], edges[1::2]
     up, down = _POWERS.upto(len(data) + 1)
