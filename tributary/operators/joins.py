@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tributary.session import materialize
+
 # Largest row count we ship to every executor as a broadcast side. A few
 # hundred thousand short rows stay well under the default broadcast limits.
 MAX_BROADCAST_ROWS = 200_000
@@ -23,3 +25,13 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     """``broadcast(df)`` when it is proven small; otherwise ``df`` unchanged,
     leaving Spark to plan a shuffle join (with adaptive skew handling)."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def without_keys(df: DataFrame, keys: DataFrame, key: str, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` without the rows whose ``key`` is among those of ``keys``; rows with a null key stay.
+
+    The keys are stored once and broadcast when they are few enough, so the
+    rows of ``df`` only move when a large part of them is removed.
+    """
+    stored = materialize(keys.select(key).distinct(), "removed-keys")
+    return df.join(checked_broadcast(stored, max_rows), key, "left_anti").select(*df.columns)
