@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.llm import license_scan, ngram_join, packing, quality_rules, token_counts, toxicity, url_tree
+from tributary.llm import decontamination, license_scan, ngram_join, packing, quality_rules, token_counts, toxicity, url_tree
 from tributary.llm.tokenizer import tokenizer_path
 from tributary.session import work_path
 from tributary.tables import read_table
@@ -49,3 +49,9 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's license phrases and matched notices."""
     return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return decontamination.contaminated_documents(read_table(spark, tables_dir, "documents"),
+                                                  read_table(spark, tables_dir, "benchmark"))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.batches import raw_texts, slices
+from tributary.llm.vocabulary import LETTERS_AND_DIGITS, document_frequency, known_words
 from tributary.llm.wordhash import chunks, hash_words
 
 MIN_CONTAINMENT = 0.8
@@ -56,16 +57,11 @@ NOTICES = (
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
 )
 
-# Bytes outside words: all of ASCII but letters and digits.
-_BETWEEN = np.ones(256, bool)
-_BETWEEN[0x80:] = False
-for _first, _last in (b"09", b"AZ", b"az"):
-    _BETWEEN[_first:_last + 1] = False
 _BLANK_LINE = re.compile(rb"\n[ \t\r\f\v]*\n")
 
 
 def _hashes(text: str) -> np.ndarray:
-    return hash_words([text.encode()], between=_BETWEEN).hashes
+    return hash_words([text.encode()], between=LETTERS_AND_DIGITS).hashes
 
 
 @dataclass(frozen=True)
@@ -103,20 +99,7 @@ def ordered_notices(texts: DataFrame, min_containment: float) -> list[Notice]:
     sets = [(label, np.unique(_hashes(text))) for label, text in NOTICES]
     vocabulary = np.unique(np.concatenate([words for _, words in sets]))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs = np.zeros(len(vocabulary), np.int64)
-        for batch in slices(batches):
-            for _, part in chunks(raw_texts(batch)):
-                found = hash_words(part, between=_BETWEEN)
-                at, word = _known(found.hashes, vocabulary)
-                doc = np.searchsorted(found.first, at, "right")
-                docs += np.bincount(np.unique(doc * len(vocabulary) + word) % len(vocabulary), minlength=len(vocabulary))
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(docs)), pa.int32()), pa.array(docs)], ["word", "docs"])
-
-    rows = texts.select("text").mapInArrow(count, "word int, docs long").groupBy("word").agg(F.sum("docs").alias("docs")).collect()
-    frequency = np.zeros(len(vocabulary), np.int64)
-    for row in rows:                                     # one row for each word of the notices
-        frequency[row.word] = row.docs
+    frequency = document_frequency(texts, vocabulary, LETTERS_AND_DIGITS)
     ordered = []
     for label, words in sets:
         rarity = frequency[np.searchsorted(vocabulary, words)]
@@ -124,16 +107,6 @@ def ordered_notices(texts: DataFrame, min_containment: float) -> list[Notice]:
     return ordered
 
 
-def _known(hashes: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of words of a sorted vocabulary, and which words they are."""
-    low = np.zeros(1 << 16, bool)
-    low[vocabulary & np.uint64(0xFFFF)] = True
-    at = np.flatnonzero(low[hashes & np.uint64(0xFFFF)])
-    word = np.minimum(np.searchsorted(vocabulary, hashes[at]), len(vocabulary) - 1)
-    same = vocabulary[word] == hashes[at]
-    return at[same], word[same]
-
-
 def _matches(text: bytes, hashes: np.ndarray, starts: np.ndarray, notices: list[Notice]) -> list[tuple[int, str, float]]:
     """Blocks of one text that contain a notice."""
     cuts = np.searchsorted(starts, [m.start() for m in _BLANK_LINE.finditer(text)]).tolist()
@@ -165,7 +138,7 @@ def _scan(notices: list[Notice]):
                 ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "notices"])
 
     def _rows(part: list[bytes]) -> Iterator[tuple]:
-        found = hash_words(part, between=_BETWEEN)
+        found = hash_words(part, between=LETTERS_AND_DIGITS)
         places: dict[int, list[tuple[int, str]]] = {}
         for phrase, label in phrases:
             last = max(0, len(found.hashes) - len(phrase) + 1)
@@ -174,7 +147,7 @@ def _scan(notices: list[Notice]):
                 doc = int(np.searchsorted(found.first, at, "right")) - 1
                 if at + len(phrase) <= found.first[doc + 1]:
                     places.setdefault(doc, []).append((at - int(found.first[doc]), label))
-        candidates = set((np.searchsorted(found.first, _known(found.hashes, rare)[0], "right") - 1).tolist())
+        candidates = set((np.searchsorted(found.first, known_words(found.hashes, rare)[0], "right") - 1).tolist())
         for doc, text in enumerate(part):
             begin, end = found.first[doc], found.first[doc + 1]
             matches = (_matches(text, found.hashes[begin:end], found.starts[begin:end] - found.text_at[doc], notices)

@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.session import materialize
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 DEPTH = 3                 # path segments that tell templates apart
@@ -72,8 +74,8 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFram
     ruled = parsed.withColumns({"rule": _first_fitting(rules, "name"), "ruled": _first_fitting(rules, "verdict"),
                                 **{f"s{i}": _segment(i) for i in range(1, DEPTH + 1)}})
     keys = ["host", *(f"s{i}" for i in range(1, DEPTH + 1))]
-    counts = ruled.groupBy(*keys).agg(F.count("*").alias("pages"), F.count("ruled").alias("labelled"),
-                                      F.count(F.when(F.col("ruled") == "block", 1)).alias("blocked"))
+    counts = materialize(ruled.groupBy(*keys).agg(F.count("*").alias("pages"), F.count("ruled").alias("labelled"),
+                                      F.count(F.when(F.col("ruled") == "block", 1)).alias("blocked")), "url-templates")
     shares = _blocked_shares(counts, keys)
     judged = ruled.join(shares, keys, "left")
     learned = F.when(F.col("blocked_share") >= REJECT_SHARE, "block").otherwise("allow")
@@ -101,13 +103,13 @@ def _blocked_shares(counts: DataFrame, keys: list[str]) -> DataFrame:
     """The smoothed share of blocked pages for every template of every host."""
     tree = counts
     for depth in range(1, len(keys)):
-        tree = _with_wildcards(tree, keys, depth)
+        tree = materialize(_with_wildcards(tree, keys, depth), "url-templates")
     total = counts.agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled")).first()
     start = ((total.blocked or 0) + 1) / ((total.labelled or 0) + 2)
     hosts = counts.groupBy("host").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
     share = hosts.select("host", ((F.col("k") + SMOOTHING * start) / (F.col("n") + SMOOTHING)).alias("share"))
     for depth in range(1, len(keys)):
-        share = _branch_shares(tree, share, depth)
+        share = materialize(_branch_shares(tree, share, depth), "url-template-shares")
     nodes = [f"w{i}" for i in range(1, len(keys))]
     return tree.join(share, ["host", *nodes]).select(*keys, F.col("share").alias("blocked_share"))
 
