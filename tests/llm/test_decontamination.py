@@ -6,7 +6,8 @@ import random
 
 import numpy as np
 
-from tributary.llm.decontamination import common_subsequence, contaminated_documents, without_contaminated
+from tributary.llm.decontamination import (common_subsequence, contaminated_documents, without_contaminated,
+                                           word_places)
 
 
 def plain_common_subsequence(a, b):
@@ -22,7 +23,7 @@ def test_common_subsequence():
     rng = np.random.default_rng(3)
     for _ in range(200):
         a, b = rng.integers(0, 6, rng.integers(1, 80)), rng.integers(0, 6, rng.integers(0, 90))
-        assert common_subsequence(a, b) == plain_common_subsequence(a.tolist(), b.tolist())
+        assert common_subsequence(word_places(a), len(a), b.tolist()) == plain_common_subsequence(a.tolist(), b.tolist())
 
 
 def test_planted_items(spark):

@@ -33,9 +33,12 @@ from tributary.operators.joins import without_keys
 BLOCK_ITEMS = 512         # items searched together
 RANK = 192                # dimensions of the latent space
 POWER_STEPS = 2           # products with the whole matrix that sharpen the decomposition
+COMMON_SHARE = 0.1        # words held by more documents than this have no vector ...
+RAREST_WORDS = 8          # ... unless they are among an item's rarest
 STEP_WORDS = 32           # a passage is two steps long and begins at every step
 
-MIN_COSINE = 0.5          # passages less similar than this are not looked at
+MIN_COSINE = 0.6          # passages less similar than this are not looked at
+MIN_MASS = 0.4            # nor are those that hold less than this of the item's weight
 SURE_SHARE = 0.75         # share of the item's words, in order, that decides alone ...
 ANSWER_SHARE = 0.6        # ... or that is enough when the answer is there as well
 ANSWER_FOUND = 0.8        # share of the answer's words, in order, that counts as found
@@ -84,7 +87,7 @@ def _words(text: str) -> np.ndarray:
 
 
 def _latent_index(items: DataFrame, texts: DataFrame) -> tuple[list[Item], np.ndarray, np.ndarray, np.ndarray]:
-    """The items, their sorted vocabulary, its weighted latent vectors and the items' unit vectors."""
+    """The items, their sorted vocabulary, the weighted latent vectors of both."""
     known = []
     for row in items.collect():                          # about BLOCK_ITEMS rows
         sentences = [s for s in re.split(r"(?<=[.!?])\s+|\n", row.text) if len(_words(s))]
@@ -95,10 +98,15 @@ def _latent_index(items: DataFrame, texts: DataFrame) -> tuple[list[Item], np.nd
     if not known:
         return known, vocabulary, np.empty((0, 1), np.float32), np.empty((0, 1), np.float32)
     frequency = document_frequency(texts, vocabulary, LETTERS_AND_DIGITS)
-    idf = np.log((frequency.max() + 2) / (frequency + 1)).astype(np.float32)
+    telling = frequency <= COMMON_SHARE * frequency.max()
+    for item in known:
+        own = np.searchsorted(vocabulary, np.unique(item.words))
+        telling[own[np.argsort(frequency[own], kind="stable")[:RAREST_WORDS]]] = True
+    idf = np.log((frequency.max() + 2) / (frequency + 1)).astype(np.float32)[telling]
+    vocabulary = vocabulary[telling]
     basis = _latent_basis(items, vocabulary, idf)
     vectors = np.stack([_tfidf(item.words, vocabulary, idf) for item in known]) @ basis
-    return known, vocabulary, basis * idf[:, None], vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return known, vocabulary, basis * idf[:, None], vectors
 
 
 def _tfidf(words: np.ndarray, vocabulary: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -123,24 +131,28 @@ def _latent_basis(items: DataFrame, vocabulary: np.ndarray, idf: np.ndarray) ->
     return basis
 
 
-def common_subsequence(short: np.ndarray, long: np.ndarray) -> int:
-    """Length of the longest common subsequence; one big-integer step for each shared word."""
+def word_places(words: np.ndarray) -> dict[int, int]:
+    """For each word the positions it stands at, as bits."""
     places: dict[int, int] = {}
-    for i, word in enumerate(short.tolist()):
+    for i, word in enumerate(words.tolist()):
         places[word] = places.get(word, 0) | 1 << i
-    full = (1 << len(short)) - 1
-    row = full
-    for word in long.tolist():
+    return places
+
+
+def common_subsequence(places: dict[int, int], length: int, text: list[int]) -> int:
+    """Length of the longest common subsequence; one big-integer step for each shared word."""
+    full = row = (1 << length) - 1
+    for word in text:
         hit = places.get(word)
         if hit:
             step = row & hit
             row = (row + step | row - step) & full
-    return len(short) - row.bit_count()
+    return length - row.bit_count()
 
 
 def _search(items: list[Item], vocabulary: np.ndarray, word_vectors: np.ndarray, item_vectors: np.ndarray):
-    def passages(first: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Document, start and latent vector of every passage that shares a word with an item."""
+    def passages(first: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Document, start, latent vector and its length for every passage that shares a word with an item."""
         at, word = known_words(hashes, vocabulary)
         doc = np.searchsorted(first, at, "right") - 1
         steps = -(-np.diff(first) // STEP_WORDS)
@@ -154,25 +166,29 @@ def _search(items: list[Item], vocabulary: np.ndarray, word_vectors: np.ndarray,
         length = np.linalg.norm(both, axis=1)
         used = np.flatnonzero(length > 0)
         doc = np.searchsorted(begin, used, "right") - 1
-        return doc, (used - begin[doc]) * STEP_WORDS, both[used] / length[used, None]
+        return doc, (used - begin[doc]) * STEP_WORDS, both[used], length[used]
 
     def matches(part: list[bytes]) -> Iterator[tuple[int, int, float, float, bool]]:
         found = hash_words(part, between=LETTERS_AND_DIGITS)
-        doc, start, vectors = passages(found.first, found.hashes)
-        cosines = vectors @ item_vectors.T
-        for passage, number in np.argwhere(cosines >= MIN_COSINE).tolist():
+        doc, start, vectors, length = passages(found.first, found.hashes)
+        along = vectors @ units.T
+        cosines = along / length[:, None]
+        for passage, number in np.argwhere((cosines >= MIN_COSINE) & (along >= least)).tolist():
             item = items[number]
             begin = found.first[doc[passage]] + max(0, start[passage] - len(item.words))
             end = min(found.first[doc[passage] + 1], found.first[doc[passage]] + start[passage] + 2 * STEP_WORDS + len(item.words))
-            region = found.hashes[begin:end]
-            if np.isin(item.words, region).mean() < ANSWER_SHARE:
-                continue
-            shared = common_subsequence(item.words, region) / len(item.words)
+            region = found.hashes[begin:end].tolist()
+            shared = common_subsequence(places[number], len(item.words), region) / len(item.words)
             if shared >= ANSWER_SHARE:
-                answer = common_subsequence(item.answer, region) >= ANSWER_FOUND * len(item.answer)
+                answer = common_subsequence(word_places(item.answer), len(item.answer), region) >= ANSWER_FOUND * len(item.answer)
                 if answer or shared >= SURE_SHARE:
                     yield int(doc[passage]), item.item_id, float(cosines[passage, number]), shared, answer
 
+    places = [word_places(item.words) for item in items]
+    weight = np.maximum(np.linalg.norm(item_vectors, axis=1), 1e-9)
+    units = item_vectors / weight[:, None]
+    least = weight * MIN_MASS * np.array([min(1, 2 * STEP_WORDS / len(item.words)) for item in items], np.float32)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = [(begin + doc, *rest) for begin, part in chunks(raw_texts(batch)) for doc, *rest in matches(part)] if items else []
