@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.llm import decontamination, license_scan, ngram_join, packing, quality_rules, token_counts, toxicity, url_tree
+from tributary.llm import (decontamination, license_scan, ngram_join, packing, page_text, quality_rules, token_counts, toxicity,
+                           url_tree)
 from tributary.llm.tokenizer import tokenizer_path
 from tributary.session import work_path
 from tributary.tables import read_table
@@ -55,3 +56,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item."""
     return decontamination.contaminated_documents(read_table(spark, tables_dir, "documents"),
                                                   read_table(spark, tables_dir, "benchmark"))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's main text."""
+    return page_text.extract_text(read_table(spark, tables_dir, "pages"))
