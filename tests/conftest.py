@@ -6,19 +6,14 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
-import os
-
 import duckdb
 import pytest
+from data_folders import data_dir
 
 from tributary.session import build_session
 from tributary.tables import TABLES, table_path
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(master="local[4]", app_name="tributary-tests", shuffle_partitions=8)

@@ -7,7 +7,7 @@ import math
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_dir
+from data_folders import data_dir
 from tributary.operators import graph as g
 from tributary.operators import graph_sql as S
 from tributary.plans import graph_jobs as GJ

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Row
 
 from compare import assert_same_rows
-from conftest import data_dir
+from data_folders import data_dir
 from tributary.operators import log_sql as S
 from tributary.operators import logparse as lp
 from tributary.plans import log_jobs as J

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from conftest import data_dir
+from data_folders import data_dir
 from tributary.functions.hashing import md5_prefix_hash, md5_prefix_hash_py
 from tributary.operators import moments as m
 from tributary.operators import stream_sql as S
@@ -209,3 +209,17 @@ def test_surprise_report_from_snapshots(spark):
     report = SJ.surprise_report(spark, data_dir("sf0.001"))
     expected = SJ.surprise_by_trial(spark, data_dir("sf0.001"))
     assert sorted(map(tuple, report.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_consumer_keeps_records_of_a_lagging_partition(spark, tmp_path):
+    """A partition an hour behind arrives in a second run, with one record of the first run again."""
+    schema = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
+    stamp = lambda text: datetime.fromisoformat(f"2026-02-09T{text}+00:00")
+    ahead = [("user-ids", 0, i, stamp(f"12:{10 * i:02d}:00"), None, b"7") for i in range(4)]
+    behind = [("user-ids", 1, i, stamp(f"11:0{i}:00"), None, b"8") for i in range(2)]
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    for rows in (ahead, [*behind, ahead[1]]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(topic)
+        relay.run_consumer(spark, topic, out)
+    found = sorted((r.partition, r.offset) for r in relay.read_consumed(spark, out).collect())
+    assert found == [(0, 0), (0, 1), (0, 2), (0, 3), (1, 0), (1, 1)]

@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 _EDGE_SPACE = r"\A[\x1c-\x1f\p{IsWhite_Space}]+|[\x1c-\x1f\p{IsWhite_Space}]+\z"
 
 EVENT_COLUMNS = ("partition", "offset", "ts", "user_id")
-DEFAULT_WATERMARK = "10 minutes"
 
 
 @dataclass
@@ -47,11 +46,13 @@ def decoded_records(records: DataFrame) -> Decoded:
                    rows.filter(F.col("reason").isNotNull()).select("partition", "offset", "ts", "reason"))
 
 
-def decoded_stream(records: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Streaming decode; repeats of a ``(partition, offset)`` dropped within the watermark."""
-    deduped = (records.withWatermark("timestamp", watermark)
-               .dropDuplicatesWithinWatermark(["partition", "offset"]))
-    return _decode(deduped)
+def decoded_stream(records: DataFrame) -> DataFrame:
+    """Streaming decode; each ``(partition, offset)`` counts once, whenever it comes again.
+
+    Partitions may lag behind each other by any time, so no watermark is set;
+    the state keeps the position of every record consumed.
+    """
+    return _decode(records.dropDuplicates(["partition", "offset"]))
 
 
 def read_records_stream(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
@@ -74,7 +75,7 @@ def _write_batch(out_dir: str):
 
 
 def run_consumer(spark: SparkSession, records_folder: str, out_dir: str,
-                 watermark: str = DEFAULT_WATERMARK, stream: DataFrame | None = None,
+                 stream: DataFrame | None = None,
                  file_glob: str | None = None) -> None:
     """Consume what is available, write events and rejects under ``out_dir``, stop.
 
@@ -82,7 +83,7 @@ def run_consumer(spark: SparkSession, records_folder: str, out_dir: str,
     the delivered records in ``records_folder`` are replayed.
     """
     records = stream if stream is not None else read_records_stream(spark, records_folder, file_glob)
-    query = (decoded_stream(records, watermark).writeStream
+    query = (decoded_stream(records).writeStream
              .foreachBatch(_write_batch(out_dir))
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
