@@ -109,9 +109,9 @@ def test_document_payloads(spark):
 
 def test_watchlist_csv_with_a_very_long_field(spark, tmp_path):
     # Made-up row: a description of 100,000 characters between quotes.
-    path = tmp_path / "long.csv"
+    path, field = tmp_path / "long.csv", 'long, "text" ' * 8000
     path.write_text("id,url,owner_id,name,language,created_at,forked_from,deleted,updated_at\n"
-                    + f'1,u,2,"{"long, ""text"" " * 7000}",,d,,0,d\n')
+                    + '1,u,2,"' + field.replace('"', '""') + '",,d,,0,d\n')
     loaded = repo_io.load_watchlist_csv(spark, str(path))
-    assert [len(r.name) for r in loaded.rows.collect()] == [len('long, "text" ') * 7000]
+    assert [r.name for r in loaded.rows.collect()] == [field]
     assert loaded.rejected.count() == 0
