@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.batches import raw_texts, slices
+from tributary.llm.batches import raw_texts, send_small_batches, slices
 from tributary.llm.vocabulary import LETTERS_AND_DIGITS, document_frequency, known_words
 from tributary.llm.wordhash import chunks, hash_words
 from tributary.operators.joins import without_keys
@@ -63,6 +63,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     match nothing, rows without an id are not reported, and repeated rows are
     reported once.
     """
+    send_small_batches(docs.sparkSession)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"),
                                                     F.lower(F.col("text").cast("string")).alias("text"))
     items = (benchmark.where("item_id is not null and text is not null")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.llm.batches import slices, texts
+from tributary.llm.batches import send_small_batches, slices, texts
 from tributary.llm.tokenizer import encoder
 from tributary.session import materialize
 
@@ -49,6 +49,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
     numbers. In each sequence the pieces lie side by side from offset 0. Repeated
     rows are packed as often as they occur.
     """
+    send_small_batches(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     pieces = materialize(docs.select("doc_id", F.col("text").cast("string").alias("text"))
                          .mapInArrow(_cut(tokenizer_file, capacity), f"doc_id {id_type}, {PIECE_COLUMNS}"), "token-pieces")

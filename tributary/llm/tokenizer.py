@@ -18,7 +18,7 @@ from collections.abc import Callable
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 # Pieces kept by one Python worker before it starts afresh: some tens of megabytes.
-MAX_PIECES = 400_000
+MAX_PIECES = 250_000
 
 # The split of byte-level tokenizers that name none of their own.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.batches import slices, texts
+from tributary.llm.batches import send_small_batches, slices, texts
 from tributary.session import materialize
 
 # Labelled documents that the lexicon and the curve are fitted on, at most: the
@@ -120,6 +120,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null is no label). With no
     toxic label the lexicon is empty and every score is low.
     """
+    send_small_batches(docs.sparkSession)
     known = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))

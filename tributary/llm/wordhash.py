@@ -15,7 +15,7 @@ import numpy as np
 
 # Joined texts are handled in pieces of about this many bytes, which bounds the
 # arrays; a single longer text makes a piece of its own.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
