@@ -16,8 +16,9 @@ from tributary.operators import moments as m
 from tributary.operators import stream_sql as S
 from tributary.operators import windows as w
 from tributary.plans import stream_jobs as SJ
-from tributary.streaming import relay
+from tributary.streaming import relay, tag_trends
 from tributary.streaming import windows_stream as ws
+from tributary.streaming.tag_trends_sql import TAG_TRENDS_SQL
 
 T0 = datetime(2026, 2, 9, 8, 0, 0)
 
@@ -223,3 +224,13 @@ def test_consumer_keeps_records_of_a_lagging_partition(spark, tmp_path):
         relay.run_consumer(spark, topic, out)
     found = sorted((r.partition, r.offset) for r in relay.read_consumed(spark, out).collect())
     assert found == [(0, 0), (0, 1), (0, 2), (0, 3), (1, 0), (1, 1)]
+
+
+def test_tag_trends_are_corrected_after_a_restart(spark, duck_odd, tmp_path):
+    """The posts arrive in three files; the stream stops after each."""
+    posts = spark.read.parquet(f"{data_dir('odd')}/posts.parquet").repartition(3)
+    live, out = str(tmp_path / "live"), str(tmp_path / "out")
+    for part in posts.randomSplit([1.0, 1.0, 1.0], seed=1):
+        part.coalesce(1).write.mode("append").parquet(live)
+        tag_trends.run_tag_trends(ws.read_posts_stream(spark, live), out)
+    assert_same_rows(tag_trends.read_tag_trends(spark, out), TAG_TRENDS_SQL, duck_odd)

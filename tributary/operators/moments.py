@@ -3,7 +3,7 @@
 ``bounded_user_counts`` keeps, per window, an ordered table of at most
 ``capacity`` users; when the table is full every arrival evicts the user at
 position ``h mod capacity``, with ``h`` a hash of the event id. The fold is
-order-dependent, so each window is folded in ``(ts, event_id)`` order by one
+order-dependent, so each window that fills is folded in ``(ts, event_id)`` order by one
 task, streaming through its sorted rows while holding only the bounded table.
 Windows are spread over tasks by hash partitioning.
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.hashing import md5_prefix_hash
 from tributary.schemas import SNAPSHOT_SCHEMA
+from tributary.session import materialize
 
 DEFAULT_CAPACITY = 10_000
 DEFAULT_SEED = 42
@@ -108,10 +109,25 @@ def bounded_user_counts(windowed: DataFrame, capacity: int = DEFAULT_CAPACITY,
                         seed: int = DEFAULT_SEED) -> DataFrame:
     """Users left in each window's bounded table: ``width_min, trial, user_id, cnt, n``.
 
-    ``n`` is the window's event count. Rows of a window meet in one partition
-    and are sorted by ``(ts, event_id)``; the Python fold then streams through
-    them holding only the table, so memory stays bounded by ``capacity``.
+    ``n`` is the window's event count. A window with fewer users than
+    ``capacity`` never evicts, so its table is the plain count per user. Only
+    the rows of the other windows meet in one partition each, sorted by
+    ``(ts, event_id)``; the Python fold then streams through them holding only
+    the table, so memory stays bounded by ``capacity``.
     """
+    win = ["width_min", "trial"]
+    counts = windowed.groupBy(*win, "user_id").agg(F.count("*").alias("cnt"))
+    sizes = materialize(counts.groupBy(*win).agg(F.count("*").alias("users"), F.sum("cnt").alias("n")), "window-sizes")
+    roomy = (counts.join(F.broadcast(sizes.where(F.col("users") < capacity)), win)
+             .select(*SNAPSHOT_SCHEMA.fieldNames()))
+    full = sizes.where(F.col("users") >= capacity).select(*win)
+    if full.isEmpty():
+        return roomy
+    return roomy.unionByName(_folded(windowed.join(F.broadcast(full), win, "left_semi"), capacity, seed))
+
+
+def _folded(windowed: DataFrame, capacity: int, seed: int) -> DataFrame:
+    """Every window's table by adding its events in order."""
     slotted = eviction_slots(windowed, capacity, seed).select(
         "width_min", "trial", "ts", "event_id", "user_id", "slot")
     ordered = (slotted.repartition("width_min", "trial")

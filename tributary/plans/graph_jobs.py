@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.operators import graph as g
+from tributary.operators import graph_parts
 from tributary.session import work_path
 from tributary.tables import read_table
 
@@ -93,3 +94,13 @@ def hits_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     g.write_adjacency_text(trust_edges(spark, tables_dir), out)
     edges = g.adjacency_edges(spark.read.option("lineSep", "\n").text(out))
     return g.hits_trace(edges, iterations=10, init="range", k=20)
+
+
+def trust_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weakly and the strongly connected part of every vertex."""
+    return graph_parts.graph_components(trust_edges(spark, tables_dir))
+
+
+def trust_graph_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, mutual trust, triangles, clustering and parts of the trust graph, in one row."""
+    return graph_parts.graph_profile(trust_edges(spark, tables_dir))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.operators import api_health
 from tributary.operators import log_questions as q
 from tributary.operators import logparse as lp
 from tributary.plans.common import parsed_logs, watchlist
@@ -337,3 +338,25 @@ def client_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watchlist_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log rows and distinct clients per watched repository, unseen ones included."""
     return q.watchlist_coverage(parsed_logs(spark, tables_dir), watchlist(spark, tables_dir))
+
+
+# -- how the API treated the crawlers --------------------------------------
+
+def hourly_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of failed API requests per client and hour of day."""
+    return api_health.hourly_failure_rate(parsed_logs(spark, tables_dir))
+
+
+def api_health_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, failures, response times and rate-limit waits per UTC hour."""
+    return api_health.api_health_timeline(with_request_status(spark, tables_dir))
+
+
+def client_failure_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unbroken run of failed requests of a client, and when it recovered."""
+    return api_health.client_failure_spells(with_access_key(spark, tables_dir))
+
+
+def repeated_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and distinct pages per fetched repository or user."""
+    return api_health.repeated_fetches(with_api_url(spark, tables_dir))

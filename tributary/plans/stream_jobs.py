@@ -13,7 +13,7 @@ from tributary.operators import moments as m
 from tributary.operators import windows as w
 from tributary.session import work_path
 from tributary.sources import topic
-from tributary.streaming import relay
+from tributary.streaming import relay, tag_trends
 from tributary.streaming import windows_stream as ws
 from tributary.tables import read_table
 
@@ -46,6 +46,12 @@ def bounded_user_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.bounded_user_counts(_windowed(spark, tables_dir))
 
 
+def bounded_user_counts_in_surge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bounded tables of the posts of a surge, which overfill them."""
+    surge = w.filter_posts(read_table(spark, tables_dir, "surge_posts"))
+    return m.bounded_user_counts(w.assign_windows(surge))
+
+
 def surprise_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.surprise_number(m.bounded_user_counts(_windowed(spark, tables_dir)))
 
@@ -100,7 +106,19 @@ def consume_user_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_id_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consume the delivered topic as a stream with committed offsets; return the events."""
+    """Publish the matching posts' user ids, then consume the delivered topic.
+
+    The records for the topic are stored under ``published``; with a broker,
+    ``topic.write_topic`` sends the same rows. Returns the consumed events.
+    """
     out = work_path(spark, "relay")
+    publish_user_ids(spark, tables_dir).write.parquet(f"{out}/published")
     relay.run_consumer(spark, tables_dir, out, file_glob="relay_records.parquet")
     return relay.read_consumed(spark, out)
+
+
+def hashtag_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the posts table and return hashtag use per ten minutes, late posts included."""
+    out = work_path(spark, "tag_trends")
+    tag_trends.run_tag_trends(ws.read_posts_stream(spark, tables_dir, "posts.parquet"), out)
+    return tag_trends.read_tag_trends(spark, out)

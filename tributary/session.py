@@ -68,5 +68,5 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Writes ``df`` once under the shared folder and reads it back, which cuts
     its lineage: a lost executor costs a re-read, not a recomputation."""
     path = work_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,7 +1,7 @@
 """Access to the stored input tables of a data folder.
 
 A data folder holds one Parquet table per input: ``crawl_log`` (raw crawler
-log lines), ``watchlist`` (important repositories), ``posts`` (social posts),
+log lines), ``watchlist`` (important repositories), ``posts`` (social posts), ``surge_posts`` (posts during a surge),
 ``relay_records`` (a topic of user ids as delivered) and ``trust_edges``
 (a directed graph). Reads go through Spark's Parquet source so filters and
 column selections reach the scan.
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("crawl_log", "watchlist", "posts", "relay_records", "trust_edges")
+TABLES = ("crawl_log", "watchlist", "posts", "surge_posts", "relay_records", "trust_edges")
 
 
 def table_path(tables_dir: str, name: str) -> str:
