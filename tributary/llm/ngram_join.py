@@ -47,6 +47,10 @@ COMMON_SHINGLES = 100_000
 COMMON_SHARE = 0.001
 COUNTED_TOGETHER = 1_000
 
+# Prefixes are stored and moved as the upper 48 bits of each hash. Where two
+# shingles then look equal, a pair more is compared on its whole sets.
+PREFIX_SHIFT = np.uint64(16)
+
 # Rows of a table of ids that may be sent to every executor (16 bytes each).
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -159,7 +163,7 @@ def _remaining_pairs(unsettled: DataFrame, sets: DataFrame, min_percent: int) ->
     held = (unsettled.groupBy("doc_id").agg(F.sort_array(F.collect_set("shingle")).alias("held"))
             .withColumn("complete", F.size("held") <= CARRIED_SHINGLES)
             .withColumn("held", F.when(F.col("complete"), F.col("held")).otherwise(F.slice("held", 1, CARRIED_OF_LONG))))
-    sized = sets.groupBy("doc_id").agg(F.max("n").alias("n")).withColumn("outside", F.expr(f"(n * {min_percent} + 99) div 100 - 1"))
+    sized = sets.groupBy("doc_id").agg(F.max("n").alias("n")).withColumn("outside", F.expr(f"(n * {min_percent} + 99) div 100"))
     left = unsettled.join(held, "doc_id").join(sized, "doc_id").alias("x")
     both = "array_intersect(x.held, y.held)"
     return (left.join(left.alias("y"), F.expr(f"""
@@ -262,7 +266,7 @@ def _signer(width: int, min_percent: int, common: np.ndarray):
             for shingles in shingle_sets(raw_texts(batch), width):
                 sizes.append(len(shingles))
                 keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                prefixes.append(prefix(shingles) if len(shingles) else shingles)
+                prefixes.append(prefix(shingles) >> PREFIX_SHIFT if len(shingles) else shingles)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), _lists(prefixes)],
                 ["doc_id", "n_shingles", "set_key", "prefix"])
