@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "tributary",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with adaptive execution on, the UI off and UTC time."""
+def build_session(master: str | None = None, app_name: str = "tributary",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session with adaptive execution on, the UI off and UTC time.
+
+    The master and the number of shuffle partitions stay as the cluster or
+    ``spark-submit`` sets them, unless given here.
+    """
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -30,6 +33,10 @@ def build_session(master: str = "local[*]", app_name: str = "tributary",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
