@@ -39,9 +39,12 @@ WINDOW_STATE_SCHEMA = T.StructType([
 
 DEFAULT_WATERMARK = "10 minutes"
 
+# Files that one batch takes, so that a backlog is worked off in pieces.
+FILES_PER_BATCH = 100
+
 
 def read_posts_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Posts Parquet files in ``folder`` (those matching ``file_glob``) as a stream."""
     options = {"pathGlobFilter": file_glob} if file_glob else {}
     if max_files_per_trigger:
@@ -163,7 +166,7 @@ def run_post_window_stream(spark: SparkSession, posts_folder: str, snapshot_dir:
                            widths=w.DEFAULT_WIDTHS, trials: int | None = w.DEFAULT_TRIALS,
                            capacity: int = m.DEFAULT_CAPACITY, seed: int = m.DEFAULT_SEED,
                            watermark: str = DEFAULT_WATERMARK,
-                           max_files_per_trigger: int | None = None,
+                           max_files_per_trigger: int | None = FILES_PER_BATCH,
                            file_glob: str | None = None) -> None:
     """Process every available posts file and save the closed windows.
 
