@@ -54,6 +54,16 @@ def test_planted_items(spark):
     assert kept.count() == len(docs) - len(planted) - 1            # document 0 stands there twice
 
 
+def test_full_block_of_short_items(spark):
+    rng = random.Random(4)
+    prose = lambda n: " ".join(f"word{rng.randrange(3000)}" for _ in range(n))
+    items = [(i, prose(rng.randrange(10, 25))) for i in range(512)]
+    docs = [(i, f"{prose(rng.randrange(80))} {text} {prose(rng.randrange(80))}") for i, text in items]
+    found = contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"),
+                                   spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in items}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some text")], "item_id long, text string")

@@ -8,8 +8,9 @@ pairs are then decided on the words themselves: by the longest common
 subsequence with the item, and by whether the item's answer, its last sentence,
 stands in the passage too.
 
-Items are the queries of this search. They are taken in blocks of a fixed size, each
-with its own latent space, and each block is compared with all documents.
+Items are the queries of this search. They are taken in blocks of about a fixed size,
+and each block is compared with all documents. A block has its own latent space with
+a dimension for every item, so that none is blurred by the others.
 """
 
 from __future__ import annotations
@@ -30,8 +31,7 @@ from tributary.llm.vocabulary import LETTERS_AND_DIGITS, document_frequency, kno
 from tributary.llm.wordhash import chunks, hash_words
 from tributary.operators.joins import without_keys
 
-BLOCK_ITEMS = 512         # items searched together
-RANK = 192                # dimensions of the latent space
+BLOCK_ITEMS = 256         # items searched together, on average
 POWER_STEPS = 2           # products with the whole matrix that sharpen the decomposition
 COMMON_SHARE = 0.1        # words held by more documents than this have no vector ...
 RAREST_WORDS = 8          # ... unless they are among an item's rarest
@@ -105,7 +105,7 @@ def _latent_index(items: DataFrame, texts: DataFrame) -> tuple[list[Item], np.nd
         telling[own[np.argsort(frequency[own], kind="stable")[:RAREST_WORDS]]] = True
     idf = np.log((frequency.max() + 2) / (frequency + 1)).astype(np.float32)[telling]
     vocabulary = vocabulary[telling]
-    basis = _latent_basis(items, vocabulary, idf)
+    basis = _latent_basis(items, vocabulary, idf, len(known))
     vectors = np.stack([_tfidf(item.words, vocabulary, idf) for item in known]) @ basis
     return known, vocabulary, basis * idf[:, None], vectors
 
@@ -114,9 +114,9 @@ def _tfidf(words: np.ndarray, vocabulary: np.ndarray, idf: np.ndarray) -> np.nda
     return np.bincount(known_words(words, vocabulary)[1], minlength=len(vocabulary)).astype(np.float32) * idf
 
 
-def _latent_basis(items: DataFrame, vocabulary: np.ndarray, idf: np.ndarray) -> np.ndarray:
+def _latent_basis(items: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, rank: int) -> np.ndarray:
     """The leading right singular vectors of the items' TF-IDF matrix, by randomised power steps."""
-    rank = min(RANK, len(vocabulary))
+    rank = min(rank, len(vocabulary))
     basis = np.linalg.qr(np.random.default_rng(7).standard_normal((len(vocabulary), rank)))[0].astype(np.float32)
     for _ in range(POWER_STEPS + 1):
         def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
