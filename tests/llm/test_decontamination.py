@@ -64,6 +64,16 @@ def test_full_block_of_short_items(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in items}
 
 
+def test_short_item_among_words_of_other_items(spark):
+    rng = random.Random(5)
+    prose = lambda n: " ".join(f"word{rng.randrange(500)}" for _ in range(n))
+    items = [(i, prose(12 if i < 20 else 60)) for i in range(60)]
+    docs = [(i, f"{prose(100)} {text} {prose(100)}") for i, text in items[:20]]
+    found = contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"),
+                                   spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(20)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some text")], "item_id long, text string")

@@ -3,10 +3,10 @@
 Benchmark items are TF-IDF vectors over their own words, weighted by how many
 documents of the corpus hold each word. A randomised singular value
 decomposition, whose products are summed over Spark partitions, gives a latent
-space in which every passage of every document is compared with every item. Close
-pairs are then decided on the words themselves: by the longest common
-subsequence with the item, and by whether the item's answer, its last sentence,
-stands in the passage too.
+space in which every passage of every document is compared with every item. Passages
+that hold enough of an item's own weight, whatever else stands in them, are then
+decided on the words themselves: by the longest common subsequence with the item,
+and by whether the item's answer, its last sentence, stands in the passage too.
 
 Items are the queries of this search. They are taken in blocks of about a fixed size,
 and each block is compared with all documents. A block has its own latent space with
@@ -37,8 +37,7 @@ COMMON_SHARE = 0.1        # words held by more documents than this have no vecto
 RAREST_WORDS = 8          # ... unless they are among an item's rarest
 STEP_WORDS = 32           # a passage is two steps long and begins at every step
 
-MIN_COSINE = 0.6          # passages less similar than this are not looked at
-MIN_MASS = 0.4            # nor are those that hold less than this of the item's weight
+MIN_MASS = 0.4            # passages that hold less than this of the item's weight are not looked at
 SURE_SHARE = 0.75         # share of the item's words, in order, that decides alone ...
 ANSWER_SHARE = 0.6        # ... or that is enough when the answer is there as well
 ANSWER_FOUND = 0.8        # share of the answer's words, in order, that counts as found
@@ -173,8 +172,7 @@ def _search(items: list[Item], vocabulary: np.ndarray, word_vectors: np.ndarray,
         found = hash_words(part, between=LETTERS_AND_DIGITS)
         doc, start, vectors, length = passages(found.first, found.hashes)
         along = vectors @ units.T
-        cosines = along / length[:, None]
-        for passage, number in np.argwhere((cosines >= MIN_COSINE) & (along >= least)).tolist():
+        for passage, number in np.argwhere(along >= least).tolist():
             item = items[number]
             begin = found.first[doc[passage]] + max(0, start[passage] - len(item.words))
             end = min(found.first[doc[passage] + 1], found.first[doc[passage]] + start[passage] + 2 * STEP_WORDS + len(item.words))
@@ -183,7 +181,7 @@ def _search(items: list[Item], vocabulary: np.ndarray, word_vectors: np.ndarray,
             if shared >= ANSWER_SHARE:
                 answer = common_subsequence(word_places(item.answer), len(item.answer), region) >= ANSWER_FOUND * len(item.answer)
                 if answer or shared >= SURE_SHARE:
-                    yield int(doc[passage]), item.item_id, float(cosines[passage, number]), shared, answer
+                    yield int(doc[passage]), item.item_id, float(along[passage, number] / length[passage]), shared, answer
 
     places = [word_places(item.words) for item in items]
     weight = np.maximum(np.linalg.norm(item_vectors, axis=1), 1e-9)
