@@ -47,5 +47,15 @@ def test_scan_against_every_block(spark):
         assert got == expected(texts[row.doc_id if row.doc_id is not None else 2]), row
 
 
+def test_bsd_license_file(spark):
+    opening = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+               "following conditions are met:")
+    source = ("1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the "
+              "following disclaimer.")
+    texts = [f"Copyright (c) 2020, Someone\n\n{opening}\n\n{source}\n\nTHIS SOFTWARE IS PROVIDED", f"{opening}\n{source}", opening, source]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.labels for r in found] == ["bsd"] * 4
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0

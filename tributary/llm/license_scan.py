@@ -45,8 +45,9 @@ NOTICES = (
     ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
              "Public License as published by the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-            "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
-            "conditions and the following disclaimer"),
+            "following conditions are met"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+            "disclaimer"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
