@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tributary.llm import decontamination, ngram_join, packing, quality_rules, toxicity
 from tributary.llm.tokenizer import tokenizer_path
-from tributary.operators.joins import without_keys
-from tributary.session import work_path
+from tributary.operators.joins import checked_broadcast, without_keys
+from tributary.session import materialize, work_path
 from tributary.tables import read_table
 
 
@@ -29,9 +29,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
+    """Keeps the document with the smallest id of each group of near duplicates, and one of the rows that repeat its id and text."""
     copies = ngram_join.near_duplicate_groups(docs).where("component_id < doc_id")
-    return without_keys(docs, copies, "doc_id")
+    kept = without_keys(docs, copies, "doc_id")
+    repeated = materialize(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    rows = kept.join(checked_broadcast(repeated), "doc_id", "left_semi").select(*docs.columns)
+    return without_keys(kept, repeated, "doc_id").union(rows.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
