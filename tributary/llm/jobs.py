@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.llm import (decontamination, license_scan, ngram_join, packing, page_text, quality_rules, token_counts, toxicity,
-                           url_tree)
+from tributary.llm import (decontamination, license_scan, ngram_join, packing, page_text, quality_rules, simhash, token_counts,
+                           toxicity, url_tree, vector_codes)
 from tributary.llm.tokenizer import tokenizer_path
 from tributary.session import work_path
 from tributary.tables import read_table
@@ -17,6 +17,16 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngram_join.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
 
 
+def fingerprint_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and its group of close fingerprints."""
+    return simhash.fingerprint_groups(read_table(spark, tables_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding as a four-byte code, with the error that this makes."""
+    return vector_codes.compress(read_table(spark, tables_dir, "embeddings"))
+
+
 def quality_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's measurements, failed rules and the current policy's decision."""
     ledger = quality_rules.rule_ledger(read_table(spark, tables_dir, "documents"))
