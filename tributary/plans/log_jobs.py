@@ -22,6 +22,7 @@ from tributary.session import work_path
 from tributary.sources import jdbc as jdbc_io
 from tributary.sources import logs as io
 from tributary.sources import repos as repo_io
+from tributary.sources.csv_records import read_records
 from tributary.tables import read_table
 
 # The flagship question as SQL over the registered views ``logs`` and
@@ -246,7 +247,7 @@ def write_logs_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the log table as headerless CSV and return the written lines."""
     out = work_path(spark, "logs_csv")
     io.write_logs_csv(parsed_logs(spark, tables_dir), out)
-    return spark.read.option("lineSep", "\n").text(out).withColumnRenamed("value", "line")
+    return read_records(spark, out).withColumnRenamed("value", "line")
 
 
 def read_table_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
