@@ -45,6 +45,21 @@ SELECT CAST(m.b * 2 AS INTEGER) AS elapsed_min,
 FROM marks m LEFT JOIN counts c ON m.b = c.b
 """
 
+# Windows without a cap on their number; the running total restarts from the origin for each width.
+LIVE_WINDOW_REPORT_SQL = f"""
+WITH users AS (
+  SELECT CAST(w.width_min AS INTEGER) AS width_min,
+         CAST((epoch_us(e.ts) - {_ORIGIN_US}) // (CAST(w.width_min AS BIGINT) * 60000000) + 1 AS INTEGER) AS trial,
+         e.user_id, COUNT(*) AS cnt
+  FROM ({FILTER_POSTS_SQL}) e, (VALUES (10), (20), (30), (40)) w(width_min)
+  WHERE epoch_us(e.ts) >= {_ORIGIN_US} GROUP BY 1, 2, 3
+)
+SELECT width_min, trial, make_timestamp({_ORIGIN_US} + CAST(trial AS BIGINT) * width_min * 60000000) AS ends_at,
+       CAST(SUM(cnt) AS BIGINT) AS n, COUNT(*) AS users, MAX(cnt) AS top_cnt,
+       CAST(SUM(SUM(cnt)) OVER (PARTITION BY width_min ORDER BY trial) AS BIGINT) AS total
+FROM users GROUP BY width_min, trial
+"""
+
 PUBLISH_USER_IDS_SQL = f"""
 SELECT 'user-ids' AS topic, CAST(NULL AS BLOB) AS key, encode(CAST(user_id AS VARCHAR)) AS value
 FROM ({FILTER_POSTS_SQL}) e"""

@@ -1,7 +1,8 @@
 """Post events and the tumbling windows they fall into.
 
-Works on batch and streaming DataFrames alike: filtering and window
-assignment are per-row expressions, and the counts are plain aggregations.
+Filtering and window assignment are per-row expressions and work on batch and
+streaming DataFrames alike. The counts and progress are batch aggregations;
+``tributary.streaming.live_windows`` has their streaming forms.
 """
 
 from __future__ import annotations

@@ -13,7 +13,7 @@ from tributary.operators import moments as m
 from tributary.operators import windows as w
 from tributary.session import work_path
 from tributary.sources import topic
-from tributary.streaming import relay, tag_trends
+from tributary.streaming import live_windows, relay, tag_trends
 from tributary.streaming import windows_stream as ws
 from tributary.tables import read_table
 
@@ -122,3 +122,23 @@ def hashtag_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, "tag_trends")
     tag_trends.run_tag_trends(ws.read_posts_stream(spark, tables_dir, "posts.parquet"), out)
     return tag_trends.read_tag_trends(spark, out)
+
+
+def _watched_posts(spark: SparkSession, tables_dir: str) -> live_windows.SavedPanes:
+    """Streams the posts table to its end and gives access to what was counted."""
+    out = work_path(spark, "live_windows")
+    posts = ws.read_posts_stream(spark, tables_dir, "posts.parquet")
+    live_windows.run_live_windows(w.as_events(w.matching_posts(posts)), out)
+    live_windows.advance_clock(spark, out, live_windows.END_OF_STREAM)
+    live_windows.run_live_windows(w.as_events(w.matching_posts(posts)), out)
+    return live_windows.SavedPanes(spark, out)
+
+
+def live_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every window of the post stream with its posts, authors, busiest author and the total so far."""
+    return _watched_posts(spark, tables_dir).windows()
+
+
+def live_post_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matching posts that the stream has brought so far, every two minutes of its time."""
+    return _watched_posts(spark, tables_dir).progress()
