@@ -10,6 +10,9 @@ from data_folders import data_dir
 from tributary.operators import log_sql as S
 from tributary.operators import logparse as lp
 from tributary.plans import log_jobs as J
+from tributary.schemas import LOG_COLUMNS, RAW_LINE_SCHEMA
+from tributary.sources.logs import read_table_csv
+from tributary.tables import read_table
 
 API = "https://api.codeforge.test"
 HEAD = "INFO, 2026-02-09T10:00:00+00:00, crawler-22 -- {stage}.rb: {msg}"
@@ -59,8 +62,38 @@ def test_split_and_drop(spark):
     assert fields[3].logging_level == ""
     kept = lp.drop_malformed(lp.split_log_fields(lines)).collect()
     assert sorted(r.line_no for r in kept) == [1, 5]
-    reasons = {r.line_no: r.reason for r in lp.quarantine_reason(lp.split_log_fields(lines)).collect()}
-    assert reasons == {2: "parts=1", 3: "level=E", 4: "parts=1"}
+    judged = lp.parse_or_reject(lines).collect()
+    assert {r.line_no: (r.reason, r.value) for r in judged} == {
+        1: (None, None), 2: ("parts=1", raw[1]), 3: ("level=E", raw[2]), 4: ("parts=1", ""), 5: (None, None)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_log_load_is_one_pass_and_replaces_the_last_one(spark, tmp_path, scale):
+    lines = read_table(spark, data_dir(scale), "crawl_log")
+    out = str(tmp_path / "logs")
+    J.store_log_table(spark, lines.union(lines), out)
+    load = J.store_log_table(spark, lines, out, str(tmp_path / "csv"))
+    logs = lp.parse_logs(lines)
+    columns = list(LOG_COLUMNS)
+    in_order = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert in_order(load.logs) == in_order(logs.select(columns)) == in_order(read_table_csv(spark, str(tmp_path / "csv")))
+    rejected = in_order(load.rejected.select("log_file", "line_no", "value"))
+    kept = lp.drop_malformed(lp.split_log_fields(lines)).select("log_file", "line_no")
+    assert rejected == in_order(lines.join(kept, ["log_file", "line_no"], "left_anti").select("log_file", "line_no", "value"))
+    assert load.rejected.where("reason is null").isEmpty()
+    assert (load.lines_read, load.lines_kept, load.lines_rejected) == (lines.count(), logs.count(), len(rejected))
+
+
+def test_log_load_of_no_lines(spark, tmp_path):
+    load = J.store_log_table(spark, spark.createDataFrame([], RAW_LINE_SCHEMA), str(tmp_path / "logs"))
+    assert (load.lines_read, load.lines_kept, load.logs.collect(), load.rejected.collect()) == (0, 0, [], [])
+
+
+def test_jobs_replace_what_they_stored_before(spark):
+    first = J.load_crawl_log(spark, data_dir("sf0.001"))
+    assert J.load_crawl_log(spark, data_dir("sf0.001")).logs.inputFiles() != first.logs.inputFiles()
+    folder = first.logs.inputFiles()[0].rsplit("/outcome=", 1)[0]
+    assert spark.read.parquet(folder).count() == first.lines_read
 
 
 JOBS = [

@@ -8,7 +8,7 @@ The steps below are narrow transformations (no shuffle, no UDF); composed in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions import logfields as lf
@@ -62,21 +62,37 @@ def with_mentioned_repo(fields: DataFrame, api_base: str = lf.DEFAULT_API_BASE)
                                                           F.col("message"), api_base))
 
 
+def _normalized(fields: DataFrame, keep: list[str], api_base: str) -> DataFrame:
+    """The seven log columns of split lines, after the columns to ``keep``."""
+    stage, message = F.col("retrieval_stage"), F.col("message")
+    with_status = fields.select(*keep, *HEADER_FIELDS, "message", lf.request_status(stage, message).alias("request_status"))
+    status = F.col("request_status")
+    url = F.when(stage == "api_client", lf.api_url(status, message)).otherwise(
+        lf.mentioned_repo_url(stage, message, api_base))
+    return with_status.select(*keep, *HEADER_FIELDS, "request_status", url.alias("url"),
+                              lf.access_key(status, message).alias("access_key"))
+
+
 def parse_logs(lines: DataFrame, prefix: str = lf.DEFAULT_PREFIX,
                api_base: str = lf.DEFAULT_API_BASE, value_col: str = "value") -> DataFrame:
     """The seven-column log table: one row per well-formed line, repeats kept.
 
     Missing ``request_status``, ``url`` and ``access_key`` are SQL NULL.
     """
-    kept = drop_malformed(split_log_fields(lines.select(value_col), prefix, value_col))
-    stage, message = F.col("retrieval_stage"), F.col("message")
-    status = lf.request_status(stage, message)
-    with_status = kept.select(*HEADER_FIELDS, "message", status.alias("request_status"))
-    status = F.col("request_status")
-    url = F.when(stage == "api_client", lf.api_url(status, message)).otherwise(
-        lf.mentioned_repo_url(stage, message, api_base))
-    return with_status.select(*HEADER_FIELDS, "request_status", url.alias("url"),
-                              lf.access_key(status, message).alias("access_key"))
+    return _normalized(drop_malformed(split_log_fields(lines.select(value_col), prefix, value_col)), [], api_base)
+
+
+def parse_or_reject(lines: DataFrame, prefix: str = lf.DEFAULT_PREFIX, api_base: str = lf.DEFAULT_API_BASE) -> DataFrame:
+    """Every raw line once: parsed, or with the reason why it is no row of the log table.
+
+    ``lines`` has ``log_file, line_no, value``. Rejected lines have their text in
+    ``value`` and a ``reason``; those of the log table have neither, and the rows of
+    ``parse_logs`` in its seven columns.
+    """
+    fields = split_log_fields(lines.select("log_file", "line_no", "value", F.col("value").alias("raw")), prefix)
+    judged = fields.withColumn("reason", reject_reason())
+    value = F.when(F.col("reason").isNotNull(), F.col("raw"))
+    return _normalized(judged.withColumn("value", value), ["log_file", "line_no", "value", "reason"], api_base)
 
 
 def audit_row_widths(fields: DataFrame, expected: int = 5) -> DataFrame:
@@ -86,10 +102,7 @@ def audit_row_widths(fields: DataFrame, expected: int = 5) -> DataFrame:
             .withColumn("valid", F.col("width") == expected))
 
 
-def quarantine_reason(fields: DataFrame, expected_parts: int = 5) -> DataFrame:
-    """Lines that ``drop_malformed`` removes, with the reason for each."""
-    reason = (F.when(F.col("n_parts") != expected_parts,
-                     F.concat(F.lit("parts="), F.col("n_parts").cast("string")))
-              .when(F.col("logging_level") == "E", F.lit("level=E")))
-    return fields.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-
+def reject_reason(expected_parts: int = 5) -> Column:
+    """Why ``drop_malformed`` removes a split line; NULL for the lines that it keeps."""
+    return (F.when(F.col("n_parts") != expected_parts, F.concat(F.lit("parts="), F.col("n_parts").cast("string")))
+            .when(F.col("logging_level") == "E", F.lit("level=E")))

@@ -8,9 +8,10 @@ questions do not re-parse the raw text.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import api_health
@@ -18,13 +19,18 @@ from tributary.operators import log_questions as q
 from tributary.operators import logparse as lp
 from tributary.plans.common import parsed_logs, watchlist
 from tributary.schemas import LOG_COLUMNS, LOG_SCHEMA, WATCHLIST_SCHEMA
-from tributary.session import work_path
+from tributary.session import stored_path, work_path
 from tributary.sources import jdbc as jdbc_io
 from tributary.sources import logs as io
 from tributary.sources import repos as repo_io
 from tributary.sources.csv_records import read_records
 from tributary.tables import read_table
 
+logger = logging.getLogger(__name__)
+
+# A stored raw line: the log columns where it was kept, its text and the reason where not.
+STORED_LINES = "log_file string, line_no long, value string, reason string, " + ", ".join(f"{c} string" for c in LOG_COLUMNS) + ", outcome string"
+
 # The flagship question as SQL over the registered views ``logs`` and
 # ``repos``; it runs unchanged on every stored form of the tables.
 TOP_FAILING_WATCHLIST_VIEW_SQL = """
@@ -171,41 +177,47 @@ def run_sql(spark: SparkSession, tables_dir: str,
 # -- stored tables ---------------------------------------------------------
 
 @dataclass
-class EtlResult:
-    """Where an ETL run stored its output, and its line counts."""
-    table_path: str
-    quarantine_path: str
+class LogLoad:
+    """What a load of raw lines stored, and how many lines it read, kept and rejected."""
+    logs: DataFrame
+    rejected: DataFrame
     lines_read: int
     lines_kept: int
-    lines_dropped: int
-    csv_path: str | None = None
+    lines_rejected: int
 
 
-def store_log_table(spark: SparkSession, lines: DataFrame, out_dir: str,
-                    csv_dir: str | None = None) -> EtlResult:
-    """Parse raw lines into the log table and store it, replacing an earlier run.
+def store_log_table(spark: SparkSession, lines: DataFrame, out_dir: str, csv_dir: str | None = None) -> LogLoad:
+    """Parse raw lines into the log table and store it, replacing what ``out_dir`` holds.
 
-    ``lines`` has ``log_file, line_no, value``. Dropped lines are written
-    apart with their reason. Counts come from the stored files, so the raw
-    input is scanned once per output and never collected.
+    ``lines`` has ``log_file, line_no, value``. Each line is read and parsed once:
+    the same write puts rows into ``outcome=kept`` and lines that are none into
+    ``outcome=rejected``, with their reason, and counts both on its way. With
+    ``csv_dir`` the table is also written there as headerless CSV.
     """
-    table_path, quarantine_path = f"{out_dir}/logs", f"{out_dir}/quarantine"
-    lp.parse_logs(lines).write.mode("overwrite").parquet(table_path)
-    fields = lp.split_log_fields(lines.withColumn("raw", F.col("value")))
-    (lp.quarantine_reason(fields)
-     .select("log_file", "line_no", F.col("raw").alias("value"), "reason")
-     .write.mode("overwrite").parquet(quarantine_path))
-    kept = spark.read.parquet(table_path).count()
-    dropped = spark.read.parquet(quarantine_path).count()
+    counts = Observation()
+    kept = F.col("reason").isNull()
+    (lp.parse_or_reject(lines).observe(counts, F.count("*").alias("read"), F.count_if(kept).alias("kept"))
+     .withColumn("outcome", F.when(kept, "kept").otherwise("rejected"))
+     .write.mode("overwrite").partitionBy("outcome").parquet(out_dir))
+    stored = spark.read.schema(STORED_LINES).parquet(out_dir)
+    logs = stored.where("outcome = 'kept'").select(*LOG_COLUMNS)
     if csv_dir is not None:
-        io.write_logs_csv(spark.read.parquet(table_path), csv_dir)
-    return EtlResult(table_path, quarantine_path, kept + dropped, kept, dropped, csv_dir)
+        io.write_logs_csv(logs, csv_dir)
+    read, n_kept = counts.get["read"], counts.get["kept"]
+    return LogLoad(logs, stored.where("outcome = 'rejected'").select("log_file", "line_no", "value", "reason"),
+                   read, n_kept, read - n_kept)
+
+
+def load_crawl_log(spark: SparkSession, tables_dir: str) -> LogLoad:
+    """Store the log table of every raw line in the folder, in place of an earlier run's."""
+    load = store_log_table(spark, _raw(spark, tables_dir), stored_path(spark, "crawl_log", tables_dir))
+    logger.info("crawl log: %d lines read, %d kept, %d rejected", load.lines_read, load.lines_kept, load.lines_rejected)
+    return load
 
 
 def crawl_log_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the log table from every raw line and return it as read back."""
-    result = store_log_table(spark, _raw(spark, tables_dir), work_path(spark, "crawl_log_etl"))
-    return spark.read.schema(LOG_SCHEMA).parquet(result.table_path).select(*LOG_COLUMNS)
+    return load_crawl_log(spark, tables_dir).logs
 
 
 def log_question_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,7 +257,7 @@ def write_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_logs_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the log table as headerless CSV and return the written lines."""
-    out = work_path(spark, "logs_csv")
+    out = stored_path(spark, "logs_csv", tables_dir)
     io.write_logs_csv(parsed_logs(spark, tables_dir), out)
     return read_records(spark, out).withColumnRenamed("value", "line")
 

@@ -8,6 +8,7 @@ configured gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -71,6 +72,16 @@ def work_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_path(spark: SparkSession, table: str, source: str) -> str:
+    """The path of a table that a job keeps for the input folder ``source``.
+
+    It stays the same from run to run, so that a new run replaces the table.
+    Where ``spark.checkpoint.dir`` is set, this also holds across sessions.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/stored/{table}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Writes ``df`` once under the shared folder and reads it back, which cuts
     its lineage: a lost executor costs a re-read, not a recomputation."""
