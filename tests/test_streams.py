@@ -234,3 +234,15 @@ def test_tag_trends_are_corrected_after_a_restart(spark, duck_odd, tmp_path):
         part.coalesce(1).write.mode("append").parquet(live)
         tag_trends.run_tag_trends(ws.read_posts_stream(spark, live), out)
     assert_same_rows(tag_trends.read_tag_trends(spark, out), TAG_TRENDS_SQL, duck_odd)
+
+
+def test_sample_below_a_hash_limit_that_is_first_too_low(spark, monkeypatch):
+    windowed = w.assign_windows(SJ.filter_posts(spark, data_dir("sf0.001")), trials=None)
+    want = sorted(map(tuple, m.ams_second_moment(windowed, samples=5).collect()))
+    monkeypatch.setattr(m, "MIN_SPARE", 0)
+    monkeypatch.setattr(m, "SPARE_SAMPLES", 0.01)
+    assert sorted(map(tuple, m.ams_second_moment(windowed, samples=5).collect())) == want
+
+
+def test_moments_of_no_events(spark):
+    assert m.ams_second_moment(w.assign_windows(_events(spark, []))).collect() == []

@@ -2,8 +2,8 @@
 
 Repeated edges and self-loops count each time they occur. Iterative
 algorithms fold the edges to one row per distinct (src, dst) with its
-multiplicity and keep them partitioned by the join key in a reliable
-checkpoint, so rounds shuffle only the per-vertex vectors. Those vectors are
+multiplicity and store them in buckets by the vertex that the scores come
+from, so rounds shuffle only scores and per-vertex sums. Those vectors are
 checkpointed to the shared folder every few rounds (every round for HITS,
 whose norms read each vector twice), which cuts the plan and bounds what a
 lost executor recomputes.
@@ -18,7 +18,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.session import checkpoint_root
+from tributary.operators.joins import fits_broadcast
+from tributary.operators.kept_edges import keep_edges
+from tributary.session import checkpoint_root, materialize
 
 
 def graph_vertices(edges: DataFrame) -> DataFrame:
@@ -105,22 +107,21 @@ def _pagerank_loop(edges: DataFrame, teleport: DataFrame, reset: float, iteratio
                    checkpoint_every: int) -> DataFrame:
     """Fixed-iteration PageRank; ``teleport`` is ``id, t`` for every vertex."""
     checkpoint_root(edges.sparkSession)
-    # The edges keep their partitioning by source across rounds (a checkpoint
-    # keeps it, a Parquet copy would not), so each round shuffles only ranks.
-    wedges = _weighted_edges(edges).repartition("src").checkpoint(eager=True)
+    kept = keep_edges(materialize(_weighted_edges(edges), "weighted-edges"), "src")
     base = teleport.checkpoint(eager=True)
+    few = fits_broadcast(base)
     ranks = base.select("id", F.col("t").alias("r"))
     zero = base.select("id", "t", F.lit(0.0).alias("c"))
     for i in range(1, iterations + 1):
-        contrib = (wedges.join(ranks, wedges.src == ranks.id)
-                   .select(F.col("dst").alias("id"), F.lit(None).cast("double").alias("t"),
-                           (F.col("r") * F.col("w")).alias("c")))
+        contrib = kept.with_scores(ranks, few).select(
+            F.col("dst").alias("id"), F.lit(None).cast("double").alias("t"), (F.col("r") * F.col("w")).alias("c"))
         summed = zero.unionByName(contrib).groupBy("id").agg(
             F.max("t").alias("t"), F.sum("c").alias("s"))
         ranks = summed.select("id", (F.lit(reset) * F.col("t") + F.lit(1.0 - reset) * F.col("s"))
                               .alias("r"))
         if i % checkpoint_every == 0 or i == iterations:
             ranks = ranks.checkpoint(eager=True)
+    kept.forget()
     return ranks
 
 
@@ -185,20 +186,18 @@ def _fold(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
 
 
-def authority_step(edges: DataFrame, hubs: DataFrame, folded: DataFrame | None = None) -> DataFrame:
+def authority_step(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     """``id, score``: per target, the sum of its in-neighbours' hub scores."""
-    folded = folded if folded is not None else _fold(edges)
-    return (folded.join(hubs, folded.src == hubs.id)
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("m") * F.col("score")).alias("score")))
+    return _summed(_fold(edges).join(hubs, F.col("src") == hubs.id), "dst")
 
 
-def hub_step(edges: DataFrame, auths: DataFrame, folded: DataFrame | None = None) -> DataFrame:
+def hub_step(edges: DataFrame, auths: DataFrame) -> DataFrame:
     """``id, score``: per source, the sum of its out-neighbours' authority scores."""
-    folded = folded if folded is not None else _fold(edges)
-    return (folded.join(auths, folded.dst == auths.id)
-            .groupBy(F.col("src").alias("id"))
-            .agg(F.sum(F.col("m") * F.col("score")).alias("score")))
+    return _summed(_fold(edges).join(auths, F.col("dst") == auths.id), "src")
+
+
+def _summed(scored: DataFrame, end: str) -> DataFrame:
+    return scored.groupBy(F.col(end).alias("id")).agg(F.sum(F.col("m") * F.col("score")).alias("score"))
 
 
 def l2_normalize(scores: DataFrame) -> DataFrame:
@@ -218,16 +217,18 @@ def _hits_rounds(edges: DataFrame, iterations: int, init: str, on_round=None):
     """Runs the rounds. Each raw vector is checkpointed once (which also cuts
     the plan), and its norm and normalized scores are read from that copy."""
     checkpoint_root(edges.sparkSession)
-    # One copy of the edges partitioned by each join key, kept across rounds.
-    by_src = _fold(edges).repartition("src").checkpoint(eager=True)
-    by_dst = _fold(edges).repartition("dst").checkpoint(eager=True)
+    folded = materialize(_fold(edges), "folded-edges")
+    by_src, by_dst = keep_edges(folded, "src"), keep_edges(folded, "dst")
+    few = fits_broadcast(graph_vertices(folded))
     hubs = hits_seed(edges, init)
     auths = None
     for i in range(1, iterations + 1):
-        auths = _normalized(authority_step(edges, hubs, by_src).checkpoint(eager=True))
-        hubs = _normalized(hub_step(edges, auths, by_dst).checkpoint(eager=True))
+        auths = _normalized(_summed(by_src.with_scores(hubs, few), "dst").checkpoint(eager=True))
+        hubs = _normalized(_summed(by_dst.with_scores(auths, few), "src").checkpoint(eager=True))
         if on_round is not None:
             on_round(i, auths, hubs)
+    by_src.forget()
+    by_dst.forget()
     return auths, hubs
 
 

@@ -28,6 +28,10 @@ DEFAULT_CAPACITY = 10_000
 DEFAULT_SEED = 42
 DEFAULT_SAMPLES = 10_000
 
+HASHES = 1 << 32       # values of the hash that picks a sample
+SPARE_SAMPLES = 1.1    # share of the wanted sample, and number beyond it, that the first hash limit lets through
+MIN_SPARE = 50
+
 
 class BoundedTable:
     """An insertion-ordered ``user -> count`` table with at most ``capacity`` users.
@@ -164,17 +168,50 @@ def ams_second_moment(windowed: DataFrame, samples: int = DEFAULT_SAMPLES,
     event, ``c`` counts the same user's events from it onwards in
     ``(ts, event_id)`` order, and ``estimate = n * mean(2c - 1)``. With every
     position sampled the estimate equals ``exact = sum(cnt^2)``.
+
+    Event ids must be unique within a window.
+
+    No window is sorted as a whole: only events below a hash that somewhat more
+    than ``samples`` of its events lie under compete for the sample. Events
+    from a sampled one onwards are the same user's in later seconds, which are
+    only counted, and those in its own second, which are put in order.
     """
     win = ["width_min", "trial"]
-    ev = windowed.withColumn("h", md5_prefix_hash(seed, F.col("event_id")))
-    suffix = Window.partitionBy(*win, "user_id").orderBy(F.col("ts").desc(), F.col("event_id").desc())
-    sample_order = Window.partitionBy(*win).orderBy("h", "event_id")
-    ranked = (ev.withColumn("c", F.row_number().over(suffix))
-              .withColumn("pick", F.row_number().over(sample_order)))
-    est = ranked.filter(F.col("pick") <= samples).groupBy(*win).agg(
-        F.avg(2 * F.col("c") - 1).alias("mean_term"))
-    per_user = windowed.groupBy(*win, "user_id").agg(F.count(F.lit(1)).alias("cnt"))
-    exact = per_user.groupBy(*win).agg(F.sum("cnt").alias("n"),
-                                       F.sum(F.col("cnt") * F.col("cnt")).alias("exact"))
+    events = materialize(windowed.select(*win, "event_id", "user_id", "ts", F.expr("unix_micros(ts) div 1000000").alias("second"),
+                                         md5_prefix_hash(seed, F.col("event_id")).alias("h")), "window-events")
+    of_user, later = [*win, "user_id"], Window.partitionBy(*win, "user_id").orderBy(F.desc("second"))
+    seconds = events.groupBy(*of_user, "second").agg(F.count(F.lit(1)).alias("cnt"))
+    exact = (events.groupBy(*of_user).agg(F.count(F.lit(1)).alias("cnt"))
+             .groupBy(*win).agg(F.sum("cnt").alias("n"), F.sum(F.col("cnt") * F.col("cnt")).alias("exact")))
+    sampled = _sampled(events, exact.select(*win, "n"), samples)
+    beside = events.join(sampled.select(*of_user, "second").distinct(), [*of_user, "second"], "left_semi")
+    latest_first = Window.partitionBy(*of_user, "second").orderBy(F.desc("ts"), F.desc("event_id"))
+    in_second = beside.select(*win, "event_id", F.row_number().over(latest_first).alias("from_here"))
+    after = seconds.withColumn("after", F.sum("cnt").over(later) - F.col("cnt")).drop("cnt")
+    c = F.col("from_here") + F.col("after")
+    est = (sampled.join(in_second, [*win, "event_id"]).join(after, [*of_user, "second"])
+           .groupBy(*win).agg(F.avg(2 * c - 1).alias("mean_term")))
     return exact.join(est, win).select(
         *win, (F.col("n") * F.col("mean_term")).alias("estimate"), F.col("exact").cast("long"))
+
+
+def _sampled(events: DataFrame, sizes: DataFrame, samples: int) -> DataFrame:
+    """The ``samples`` events of each window with the smallest ``(h, event_id)``.
+
+    A hash limit lets through somewhat more events than are needed. A window
+    where too few lie below it is tried again with a higher limit, until all of its events pass.
+    """
+    win = ["width_min", "trial"]
+    order = Window.partitionBy(*win).orderBy("h", "event_id")
+    left, found, spare = sizes, None, SPARE_SAMPLES
+    while True:
+        limit = F.lit(float(HASHES)) * (samples * spare + MIN_SPARE) / F.col("n")
+        below = events.join(F.broadcast(left.withColumn("limit", limit)), win).where("h < limit")
+        picked = materialize(below.withColumn("pick", F.row_number().over(order)).where(F.col("pick") <= samples), "sampled-events")
+        found = picked if found is None else found.union(picked)
+        missed = (left.join(picked.groupBy(*win).agg(F.count("*").alias("picked")), win, "left")
+                  .where(F.coalesce("picked", F.lit(0)) < F.least("n", F.lit(samples))).select(*win, "n"))
+        if missed.isEmpty():
+            return found
+        left, spare = materialize(missed, "undersampled-windows"), spare * 4
+        found = found.join(F.broadcast(left), win, "left_anti")
