@@ -226,6 +226,20 @@ def test_consumer_keeps_records_of_a_lagging_partition(spark, tmp_path):
     assert found == [(0, 0), (0, 1), (0, 2), (0, 3), (1, 0), (1, 1)]
 
 
+def test_consumed_offsets_are_kept_as_ranges(spark):
+    offsets = lambda rows: spark.createDataFrame(rows, "partition int, offset long")
+    seen = spark.createDataFrame([], relay.SEEN_SCHEMA)
+    batches = [[(0, 3), (0, 4), (1, 999_999), (1, 1_000_000)], [(0, 4), (0, 5), (0, 5), (0, 9)], [(0, 6), (0, 7), (0, 8), (0, 0), (1, 1_000_001)]]
+    fresh = []
+    for rows in batches:
+        new = relay.unseen_records(offsets(rows), seen)
+        fresh.append(sorted(map(tuple, new.collect())))
+        seen = relay.merged_ranges(seen, new)
+    assert fresh == [batches[0], [(0, 5), (0, 9)], sorted(batches[2])]
+    assert sorted(map(tuple, seen.collect())) == [
+        (0, 0, 0, 0), (0, 0, 3, 9), (1, 0, 999_999, 999_999), (1, 1, 1_000_000, 1_000_001)]
+
+
 def test_tag_trends_are_corrected_after_a_restart(spark, duck_odd, tmp_path):
     """The posts arrive in three files; the stream stops after each."""
     posts = spark.read.parquet(f"{data_dir('odd')}/posts.parquet").repartition(3)

@@ -4,14 +4,15 @@ Records are decoded as strict UTF-8 and trimmed; a record whose value is
 missing, not UTF-8 or empty is set aside with its position. Records
 delivered again with the same ``(partition, offset)`` count once. The
 streaming consumer commits through its checkpoint, so a restart resumes
-after the last processed offset.
+after the last processed offset. What it has consumed is kept as ranges of
+offsets, which grow with the gaps in a topic and hardly with its length.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +22,10 @@ _EDGE_SPACE = r"\A[\x1c-\x1f\p{IsWhite_Space}]+|[\x1c-\x1f\p{IsWhite_Space}]+\z"
 
 EVENT_COLUMNS = ("partition", "offset", "ts", "user_id")
 
+# Offsets already consumed, from ``first`` to ``last``, cut at every millionth.
+SEEN_SCHEMA = "partition int, block long, first long, last long"
+BLOCK = "offset div 1000000"
+
 
 @dataclass
 class Decoded:
@@ -46,13 +51,24 @@ def decoded_records(records: DataFrame) -> Decoded:
                    rows.filter(F.col("reason").isNotNull()).select("partition", "offset", "ts", "reason"))
 
 
-def decoded_stream(records: DataFrame) -> DataFrame:
-    """Streaming decode; each ``(partition, offset)`` counts once, whenever it comes again.
+def unseen_records(records: DataFrame, seen: DataFrame) -> DataFrame:
+    """One row for each ``(partition, offset)`` of ``records`` that lies in none of the ``seen`` ranges."""
+    new = records.dropDuplicates(["partition", "offset"]).withColumn("block", F.expr(BLOCK))
+    known = seen.select(F.col("partition").alias("p"), F.col("block").alias("b"), "first", "last")
+    return new.join(known, F.expr("partition = p and block = b and offset between first and last"), "left_anti").drop("block")
+
+
+def merged_ranges(seen: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``seen`` ranges after more, distinct and unseen, records: ``partition, block, first, last``.
 
-    Partitions may lag behind each other by any time, so no watermark is set;
-    the state keeps the position of every record consumed.
+    Ranges end at every millionth offset, so that no task merges a whole partition.
     """
-    return _decode(records.dropDuplicates(["partition", "offset"]))
+    ranges = seen.select("partition", "block", "first", "last").union(
+        records.select("partition", F.expr(BLOCK).alias("block"), F.col("offset").alias("first"), F.col("offset").alias("last")))
+    # Ranges that follow each other without a gap have the same distance from the number of offsets before them.
+    before = F.sum(F.expr("last - first + 1")).over(Window.partitionBy("partition", "block").orderBy("first"))
+    return (ranges.withColumn("run", F.col("last") - before).groupBy("partition", "block", "run")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run"))
 
 
 def read_records_stream(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
@@ -64,13 +80,17 @@ def read_records_stream(spark: SparkSession, folder: str, file_glob: str | None
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch overwrites its own folder, so each batch lands once.
-        batch = batch.persist()
-        (batch.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+        # A replayed batch starts from the ranges that the one before it left
+        # and overwrites its own folders, so each record lands once.
+        spark = batch.sparkSession
+        seen = spark.read.schema(SEEN_SCHEMA).parquet(f"{out_dir}/seen/batch={batch_id - 1}")
+        new = _decode(unseen_records(batch, seen)).persist()
+        (new.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
          .write.mode("overwrite").parquet(f"{out_dir}/events/batch={batch_id}"))
-        (batch.filter(F.col("reason").isNotNull()).select("partition", "offset", "ts", "reason")
+        (new.filter(F.col("reason").isNotNull()).select("partition", "offset", "ts", "reason")
          .write.mode("overwrite").parquet(f"{out_dir}/rejected/batch={batch_id}"))
-        batch.unpersist()
+        merged_ranges(seen, new).write.mode("overwrite").parquet(f"{out_dir}/seen/batch={batch_id}")
+        new.unpersist()
     return write
 
 
@@ -83,7 +103,8 @@ def run_consumer(spark: SparkSession, records_folder: str, out_dir: str,
     the delivered records in ``records_folder`` are replayed.
     """
     records = stream if stream is not None else read_records_stream(spark, records_folder, file_glob)
-    query = (decoded_stream(records).writeStream
+    spark.createDataFrame([], SEEN_SCHEMA).write.mode("overwrite").parquet(f"{out_dir}/seen/batch=-1")
+    query = (records.writeStream
              .foreachBatch(_write_batch(out_dir))
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
