@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from tributary.llm.license_scan import NOTICES, PHRASES, scan_licenses
+from tributary.llm.license_scan import FAMILIES, NOTICES, PHRASES, scan_licenses
 
 
 def words_of(text):
@@ -18,11 +18,16 @@ def expected(text):
               if words[i:i + len(phrase.split())] == phrase.split()]
     matches = set()
     for number, block in enumerate(re.split(r"\n(?=[ \t\r\f\v]*\n)", text or "")):
-        held = set(words_of(block))
+        held, here = set(words_of(block)), []
         for label, notice in NOTICES:
             wanted = set(words_of(notice))
             if len(wanted & held) >= 0.8 * len(wanted) - 1e-9:
-                matches.add((label, round(len(wanted & held) / len(wanted), 6)))
+                here.append((label, round(len(wanted & held) / len(wanted), 6)))
+        for family in FAMILIES:
+            told = {label: set(words.split()) for label, words in family.items() if set(words.split()) <= held}
+            most = max((len(told[label]) for label, _ in here if label in told), default=0)
+            here = [m for m in here if m[0] not in family or m[0] in told and len(told[m[0]]) == most]
+        matches.update(here)
     labels = {label for _, label in places}
     starts = [i for i, _ in places]
     return (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(labels)),
@@ -57,5 +62,25 @@ def test_bsd_license_file(spark):
     assert [r.labels for r in found] == ["bsd"] * 4
 
 
+# The notices as their publishers word them.
+GNU = """This {thing} is free software: you can redistribute it and/or modify
+it under the terms of the GNU {name}General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+CREATIVE_COMMONS = "This work is licensed under the Creative Commons Attribution{terms} 4.0 International License."
+
+
+def test_similar_licenses_are_told_apart(spark):
+    full = {"gpl": GNU.format(thing="program", name=""), "lgpl": GNU.format(thing="library", name="Lesser "),
+            "agpl": GNU.format(thing="program", name="Affero "), "cc-by": CREATIVE_COMMONS.format(terms=""),
+            "cc-by-sa": CREATIVE_COMMONS.format(terms="-ShareAlike"), "cc-by-nc": CREATIVE_COMMONS.format(terms="-NonCommercial"),
+            "cc-by-nc-nd": CREATIVE_COMMONS.format(terms="-NonCommercial-NoDerivatives")}
+    found = scan_licenses(spark.createDataFrame(list(full.items()), "doc_id string, text string")).collect()
+    assert {r.doc_id: [n.label for n in r.notices] for r in found} == {label: [label] for label in full}
+    # The GNU notices also hold the phrase "General Public License", which names the family.
+    assert {r.doc_id: r.labels for r in found} == {label: f"{label},gpl" if label == "agpl" else f"gpl,{label}" if label == "lgpl" else label
+                                                   for label in full}
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0

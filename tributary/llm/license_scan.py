@@ -8,7 +8,8 @@ only blocks with such a word are looked at (prefix filter). They are then left
 out when they have too few words (length filter) or when the words up to the
 first shared one leave too few (position filter), before the overlap is counted.
 The notices are a short fixed list, so every task holds them; documents never
-move.
+move. Of notices that differ in a word or two, such as those of the GPL and the
+LGPL, a block has the one whose telling words it holds.
 """
 
 from __future__ import annotations
@@ -55,7 +56,16 @@ NOTICES = (
     ("unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
                   "publish, use, compile, sell, or distribute this software"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    *((label, f"This work is licensed under a Creative Commons Attribution-{terms} 4.0 International License") for label, terms in (
+        ("cc-by-sa", "ShareAlike"), ("cc-by-nd", "NoDerivatives"), ("cc-by-nc", "NonCommercial"),
+        ("cc-by-nc-sa", "NonCommercial-ShareAlike"), ("cc-by-nc-nd", "NonCommercial-NoDerivatives"))),
+)
+
+# Licenses whose notices say the same but for the words that tell them apart.
+FAMILIES = (
+    {"gpl": "", "lgpl": "lesser", "agpl": "affero"},
+    {"cc-by": "", "cc-by-sa": "sharealike", "cc-by-nd": "noderivatives", "cc-by-nc": "noncommercial",
+     "cc-by-nc-sa": "noncommercial sharealike", "cc-by-nc-nd": "noncommercial noderivatives"},
 )
 
 _BLANK_LINE = re.compile(rb"\n[ \t\r\f\v]*\n")
@@ -70,6 +80,8 @@ class Notice:
     label: str
     words: np.ndarray      # distinct word hashes, rarest first
     needed: int            # of them, for a match
+    telling: np.ndarray    # words that the block must hold, whatever else it shares
+    family: int | None     # of one family, a block has the notice with the most telling words
 
     @property
     def prefix(self) -> np.ndarray:
@@ -104,7 +116,9 @@ def ordered_notices(texts: DataFrame, min_containment: float) -> list[Notice]:
     ordered = []
     for label, words in sets:
         rarity = frequency[np.searchsorted(vocabulary, words)]
-        ordered.append(Notice(label, words[np.lexsort((words, rarity))], int(np.ceil(min_containment * len(words) - 1e-9))))
+        family = next((number for number, labels in enumerate(FAMILIES) if label in labels), None)
+        telling = _hashes("" if family is None else FAMILIES[family][label])
+        ordered.append(Notice(label, words[np.lexsort((words, rarity))], int(np.ceil(min_containment * len(words) - 1e-9)), telling, family))
     return ordered
 
 
@@ -114,16 +128,27 @@ def _matches(text: bytes, hashes: np.ndarray, starts: np.ndarray, notices: list[
     found = []
     for number, (begin, end) in enumerate(zip([0, *cuts], [*cuts, len(hashes)], strict=True)):
         block = np.unique(hashes[begin:end])
+        of_family: dict[int, tuple[int, str, float]] = {}
         for notice in notices:
-            if len(block) < notice.needed:
+            if len(block) < notice.needed or not np.isin(notice.telling, block).all():
                 continue
             shared = block[np.minimum(np.searchsorted(block, notice.words), len(block) - 1)] == notice.words
             first = int(shared.argmax())
             if shared[first] and len(shared) - first >= notice.needed and (overlap := int(shared.sum())) >= notice.needed:
-                found.append((number, notice.label, overlap / len(shared)))
+                match = (number, notice.label, overlap / len(shared))
+                if notice.family is None:
+                    found.append(match)
+                elif notice.family not in of_family or len(notice.telling) > telling_words(of_family[notice.family][1]):
+                    of_family[notice.family] = match
+        found += of_family.values()
     return found
 
 
+def telling_words(label: str) -> int:
+    """How many words tell a license's notice from the others of its family."""
+    return max(len(labels.get(label, "").split()) for labels in FAMILIES)
+
+
 def _scan(notices: list[Notice]):
     phrases = [(_hashes(phrase), label) for phrase, label in PHRASES.items()]
     rare = np.unique(np.concatenate([notice.prefix for notice in notices]))
