@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import Row
 
 from tributary.operators import log_questions as q
 from tributary.schemas import LOG_COLUMNS, LOG_SCHEMA, WATCHLIST_SCHEMA
+from tributary.session import Scratch
 from tributary.sources import documents as docs
 from tributary.sources import logs as io
 from tributary.sources import repos as repo_io
@@ -115,3 +119,13 @@ def test_watchlist_csv_with_a_very_long_field(spark, tmp_path):
     loaded = repo_io.load_watchlist_csv(spark, str(path))
     assert [r.name for r in loaded.rows.collect()] == [field]
     assert loaded.rejected.count() == 0
+
+
+def test_scratch_tables_are_deleted_by_name(spark):
+    scratch = Scratch(spark)
+    first, second = (scratch.store(spark.range(n), f"numbers-{n}") for n in (3, 4))
+    folder = first.inputFiles()[0].rsplit("/", 1)[0].removeprefix("file://")
+    scratch.delete("numbers-3")
+    assert not os.path.exists(folder) and second.count() == 4
+    with pytest.raises(KeyError):
+        scratch.delete("numbers-3")

@@ -88,3 +88,25 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = work_path(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Large intermediate tables of one job, each deleted once nothing reads it any more.
+
+    Only tables that this object wrote can be deleted.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.paths: dict[str, str] = {}
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Writes ``df`` like ``materialize`` and remembers where."""
+        self.paths[name] = work_path(self.spark, name)
+        df.write.option("compression", "zstd").parquet(self.paths[name])
+        return self.spark.read.schema(df.schema).parquet(self.paths[name])
+
+    def delete(self, name: str) -> None:
+        """Deletes a stored table; whatever was computed from it must be stored by now."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
