@@ -36,7 +36,7 @@ from tributary.llm.batches import raw_texts, send_small_batches, slices
 from tributary.llm.wordhash import chunks, hash_words, sequence_hash, windows
 from tributary.operators.components import connected_components
 from tributary.operators.joins import checked_broadcast
-from tributary.session import materialize
+from tributary.session import Scratch, materialize
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -79,7 +79,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS,
     send_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     common = _common_shingles(texts, width)
-    signatures = materialize(
+    scratch = Scratch(docs.sparkSession)
+    signatures = scratch.store(
         texts.mapInArrow(_signer(width, min_percent, common),
                          "doc_id long, n_shingles long, set_key binary, prefix array<long>"),
         "shingle-signatures")
@@ -100,6 +101,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS,
     crowded = columns.where("docs > 2").select("shingle")
     members = materialize(entries.join(checked_broadcast(crowded, MAX_BROADCAST_IDS), "shingle")
                           .select("shingle", "doc_id"), "crowded-shingles")
+    sizes = materialize(signatures.select("doc_id", "n_shingles"), "set-sizes")
+    scratch.delete("shingle-signatures")
     sharing = columns.select(F.col("first_doc").alias("doc_id")).union(columns.select("last_doc")).union(members.select("doc_id"))
     sharing = materialize(sharing.distinct(), "sharing-documents")
     sets = materialize(texts.join(checked_broadcast(sharing, MAX_BROADCAST_IDS), "doc_id", "left_semi")
@@ -121,7 +124,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS,
     links = _linked(_remaining_pairs(_unsettled(members, groups), sets, min_percent), sets, min_percent)
     if not links.isEmpty():
         groups = _merged(groups, links)
-    return (signatures.select("doc_id", "n_shingles")
+    return (sizes
             .join(groups.select(F.col("vertex").alias("doc_id"), "component"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
