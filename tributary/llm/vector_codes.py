@@ -64,8 +64,9 @@ def compress(vectors: DataFrame, column: str = "embedding", parts: int = PARTS,
     if first is None:
         return _coded(usable, [np.zeros((1, 1), np.int64)], "")
     usable = usable.where(F.size("vector") == len(first.vector))
-    seeds = (usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-             .orderBy(F.asc_nulls_last("vec_id")).limit(entries).select("vector").collect())
+    ids = usable.select(F.col("vec_id").alias("seed")).distinct().orderBy(F.asc_nulls_last("seed")).limit(entries)
+    seeds = (usable.join(F.broadcast(ids), F.col("vec_id").eqNullSafe(F.col("seed"))).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+             .orderBy(F.asc_nulls_last("vec_id")).select("vector").collect())
     books = _cut(np.array([r.vector for r in seeds]), parts)
     for _ in range(rounds):
         books = _refined(usable, books)
