@@ -155,19 +155,26 @@ def _write_posts_files(src, folder, parts):
         pq.write_table(table.slice(i * size, size), f"{folder}/part{i:02d}.parquet")
 
 
-def test_window_stream_restart_matches_batch(spark, tmp_path):
+def _deliver(staging, live, part):
+    """Copies one file; a stream takes files by their modification time, so each gets its own second."""
+    import os
     import shutil
+    path = shutil.copy(f"{staging}/part{part:02d}.parquet", live)
+    os.utime(path, (1_770_000_000 + part, 1_770_000_000 + part))
+
+
+def test_window_stream_restart_matches_batch(spark, tmp_path):
     src = f"{data_dir('sf0.01')}/posts.parquet"
     staging, live = str(tmp_path / "staging"), str(tmp_path / "live")
     _write_posts_files(src, staging, 4)
     (tmp_path / "live").mkdir()
     snapshots, checkpoint = str(tmp_path / "snap"), str(tmp_path / "ckpt")
     for i in range(2):
-        shutil.copy(f"{staging}/part{i:02d}.parquet", live)
+        _deliver(staging, live, i)
     ws.run_post_window_stream(spark, live, snapshots, checkpoint, max_files_per_trigger=1)
     first = ws.read_window_snapshots(spark, snapshots).count()
     for i in range(2, 4):
-        shutil.copy(f"{staging}/part{i:02d}.parquet", live)
+        _deliver(staging, live, i)
     ws.run_post_window_stream(spark, live, snapshots, checkpoint, max_files_per_trigger=1)
     saved = ws.read_window_snapshots(spark, snapshots)
     batch = m.bounded_user_counts(w.assign_windows(w.filter_posts(spark.read.parquet(src))))
@@ -177,6 +184,21 @@ def test_window_stream_restart_matches_batch(spark, tmp_path):
     assert sorted(map(tuple, saved.collect())) == sorted(map(tuple, batch.collect()))
 
 
+def test_replayed_batches_late_events_and_full_windows(spark, tmp_path):
+    """Every batch runs twice, as after a failure; a table of two users overflows."""
+    snapshots = ws.WindowSnapshots(str(tmp_path / "snap"), str(tmp_path / "work"), widths=(10, 20), capacity=2)
+    minute = lambda rows: _events(spark, [(e, 60 * at, u) for e, at, u in rows])
+    first = [(1, 1, 5), (2, 2, 6), (2, 2, 6), (3, 3, 7), (4, 12, 5)]
+    # Event 5 comes within the allowed ten minutes; event 7 after both of its windows have closed.
+    for batch_id, rows in enumerate([first, [(5, 9, 5), (1, 1, 5), (6, 31, 8)], [], [(7, 5, 9), (8, 60, 9)]]):
+        for _ in range(2):
+            snapshots.take_batch(minute(rows), batch_id)
+    saved = ws.read_window_snapshots(spark, snapshots.path, widths=(10, 20))
+    in_time = minute([(1, 1, 5), (2, 2, 6), (3, 3, 7), (4, 12, 5), (5, 9, 5), (6, 31, 8)])
+    batch = m.bounded_user_counts(w.assign_windows(in_time, widths=(10, 20)), capacity=2)
+    assert sorted(map(tuple, saved.collect())) == sorted(map(tuple, batch.collect()))
+
+
 def test_relay_decoding(spark, tmp_path):
     ts = T0
     # Made-up topic records: clean, padded, line feed, empty, NULL, invalid UTF-8, repeated.

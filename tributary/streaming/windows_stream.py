@@ -1,47 +1,36 @@
 """Streaming form of the per-window bounded user tables.
 
-Posts arrive as a stream; matching ones become events, each event goes to
-its tumbling window of every width, and a stateful operator keeps one
-bounded table per window. State per window is the table (at most
-``capacity`` users) plus the events not yet behind the watermark: events
-older than the watermark can no longer be preceded by a new arrival, so they
-are folded in ``(ts, event_id)`` order as soon as the watermark passes them.
-When the watermark passes a window's end, its table is emitted once and its
-state dropped. The snapshot sink and the checkpoint make a stop and restart
-neither lose nor repeat a window.
+Every batch of posts stores its matching events once, in a folder of its own, and
+notes the span of time that they cover. When the stream's clock passes the end of
+a window, the window's events are read from the batches that overlap it and
+counted by the batch operator, so all executors share the work of a window and no
+event is ever written again. What remains open is a short list of batches, not the
+events themselves. A batch that runs again after a failure replaces its own files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from tributary.operators import moments as m
 from tributary.operators import windows as w
-from tributary.schemas import SNAPSHOT_SCHEMA
+from tributary.schemas import EVENT_SCHEMA, SNAPSHOT_SCHEMA
 
-# Buffered events and the bounded table of one window.
-WINDOW_STATE_SCHEMA = T.StructType([
-    T.StructField("users", T.ArrayType(T.LongType())),
-    T.StructField("counts", T.ArrayType(T.LongType())),
-    T.StructField("n", T.LongType()),
-    T.StructField("buf_ts", T.ArrayType(T.LongType())),
-    T.StructField("buf_id", T.ArrayType(T.LongType())),
-    T.StructField("buf_user", T.ArrayType(T.LongType())),
-    T.StructField("buf_slot", T.ArrayType(T.LongType())),
-])
-
-DEFAULT_WATERMARK = "10 minutes"
+# Events may arrive this much later than the latest one seen.
+LATE_MIN = 10
+DEFAULT_WATERMARK = f"{LATE_MIN} minutes"
 
 # Files that one batch takes, so that a backlog is worked off in pieces.
 FILES_PER_BATCH = 100
 
+# Stored batches that windows still need, with their earliest and latest event in microseconds.
+SPANS_SCHEMA = "batch long, first long, last long"
+
 
 def read_posts_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                       max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
@@ -53,99 +42,72 @@ def read_posts_stream(spark: SparkSession, folder: str, file_glob: str | None =
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
-def stream_events(posts: DataFrame, watermark: str = DEFAULT_WATERMARK,
-                  languages=w.DEFAULT_LANGUAGES, tags=w.DEFAULT_TAGS) -> DataFrame:
-    """Matching posts as events; repeated deliveries dropped within the watermark."""
-    events = w.as_events(w.matching_posts(posts, languages, tags)).withWatermark("ts", watermark)
-    return events.dropDuplicatesWithinWatermark(["event_id"])
-
-
-def _window_fold(capacity: int, origin_us: int):
-    def fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState):
-        width, trial = int(key[0]), int(key[1])
-        if state.exists:
-            users, counts, n, b_ts, b_id, b_user, b_slot = state.get
-            table = m.BoundedTable(capacity, users or [], counts or [], n or 0)
-            buf = pd.DataFrame({"ts": b_ts or [], "event_id": b_id or [],
-                                "user_id": b_user or [], "slot": b_slot or []}, dtype="int64")
-        else:
-            table = m.BoundedTable(capacity)
-            buf = pd.DataFrame({"ts": [], "event_id": [], "user_id": [], "slot": []}, dtype="int64")
-
-        end_ms = (origin_us + trial * width * w.MICROS_PER_MINUTE) // 1000
-        watermark_ms = state.getCurrentWatermarkMs()
-        if not state.hasTimedOut:
-            new = [p[["ts_us", "event_id", "user_id", "slot"]].rename(columns={"ts_us": "ts"})
-                   for p in pdfs]
-            if new:
-                buf = pd.concat([buf, *new], ignore_index=True).astype("int64")
-            buf = buf.drop_duplicates("event_id")
-        # A window is final once the watermark has passed its end, whether a
-        # timeout fired or one batch moved the watermark past it.
-        closed = state.hasTimedOut or end_ms <= watermark_ms
-        if closed:
-            ready, rest = buf, buf.iloc[0:0]
-        else:
-            ready = buf[buf["ts"] < watermark_ms * 1000]
-            rest = buf[buf["ts"] >= watermark_ms * 1000]
-        for u, s in ready.sort_values(["ts", "event_id"])[["user_id", "slot"]].itertuples(index=False):
-            table.add(int(u), int(s))
-
-        if closed:
-            state.remove()
-            rows = table.rows()
-            yield pd.DataFrame({
-                "width_min": pd.Series([width] * len(rows), dtype="int32"),
-                "trial": pd.Series([trial] * len(rows), dtype="int32"),
-                "user_id": pd.Series([u for u, _ in rows], dtype="int64"),
-                "cnt": pd.Series([c for _, c in rows], dtype="int64"),
-                "n": pd.Series([table.n] * len(rows), dtype="int64"),
-            })
-        else:
-            state.update((table.users, [table.counts[u] for u in table.users], table.n,
-                          rest["ts"].tolist(), rest["event_id"].tolist(),
-                          rest["user_id"].tolist(), rest["slot"].tolist()))
-            state.setTimeoutTimestamp(end_ms)
-    return fold
-
-
-def bounded_counts_stream(events: DataFrame, origin: datetime = w.DEFAULT_ORIGIN,
-                          widths=w.DEFAULT_WIDTHS, trials: int | None = w.DEFAULT_TRIALS,
-                          capacity: int = m.DEFAULT_CAPACITY, seed: int = m.DEFAULT_SEED) -> DataFrame:
-    """Closed windows' bounded tables from a watermarked event stream (append mode)."""
-    windowed = w.assign_windows(events, origin, widths, trials)
-    slotted = m.eviction_slots(windowed, capacity, seed).withColumn(
-        "ts_us", F.unix_micros("ts"))
-    return slotted.groupBy("width_min", "trial").applyInPandasWithState(
-        _window_fold(capacity, w.origin_micros(origin)), SNAPSHOT_SCHEMA, WINDOW_STATE_SCHEMA,
-        "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def _snapshot_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Cached rows are plain Spark rows, which the partitioned writer sorts.
-        # Overwriting only this batch's partitions makes a replay idempotent.
-        batch = batch.persist()
-        (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("width_min", "batch").parquet(path))
-        batch.unpersist()
-    return write
-
-
-def write_window_snapshots(counts: DataFrame, path: str, checkpoint: str,
-                           available_now: bool = True):
-    """Append each closed window's table under ``path/width_min=W/``.
-
-    Each micro-batch goes to its own ``batch=N`` subfolder, replacing what a
-    failed earlier attempt of the same batch left there; the checkpoint
-    records which batches are done, so a restarted query resumes without
-    losing or repeating a window. Returns the started query.
+@dataclass(frozen=True)
+class WindowSnapshots:
+    """Saves the bounded table of every window that closes under ``path/width_min=W/``.
+
+    ``work_dir`` keeps the stored events and the progress of the stream. A window
+    closes once an event ``late_min`` minutes past its end has been seen; events that
+    come after that are left out of it. Repeated deliveries of an event count once.
     """
-    writer = (counts.writeStream.outputMode("append").foreachBatch(_snapshot_batch(path))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+
+    path: str
+    work_dir: str
+    origin: datetime = w.DEFAULT_ORIGIN
+    widths: tuple[int, ...] = w.DEFAULT_WIDTHS
+    trials: int | None = w.DEFAULT_TRIALS
+    capacity: int = m.DEFAULT_CAPACITY
+    seed: int = m.DEFAULT_SEED
+    late_min: int = LATE_MIN
+
+    def start(self, events: DataFrame, available_now: bool = True) -> StreamingQuery:
+        """Starts saving; a later start continues where this one stops."""
+        self._save(events.sparkSession.createDataFrame([], SNAPSHOT_SCHEMA), -1)
+        writer = events.writeStream.foreachBatch(self.take_batch).option("checkpointLocation", f"{self.work_dir}/progress")
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")).start()
+
+    def take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Stores a batch of events and saves the windows that it closes."""
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(self._events(batch_id))
+        at = F.unix_micros("ts")
+        span = (spark.read.schema(EVENT_SCHEMA).parquet(self._events(batch_id))
+                .agg(F.lit(batch_id).alias("batch"), F.min(at).alias("first"), F.max(at).alias("last")).first())
+        earlier = spark.read.schema(SPANS_SCHEMA).parquet(f"{self.work_dir}/spans/{batch_id - 1}").collect() if batch_id else []
+        spans = earlier if span["last"] is None else [*earlier, span]
+        closed_before, closed = self._closed_until(earlier), self._closed_until(spans)
+        if closed > closed_before:
+            self._save(self._closed_tables(spark, spans, closed_before, closed), batch_id)
+        needed = [tuple(s) for s in spans if s["last"] >= closed - self._longest]
+        spark.createDataFrame(needed, SPANS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{self.work_dir}/spans/{batch_id}")
+
+    @property
+    def _longest(self) -> int:
+        return max(self.widths) * w.MICROS_PER_MINUTE
+
+    def _events(self, batch_id: int) -> str:
+        return f"{self.work_dir}/events/{batch_id}"
+
+    def _closed_until(self, spans) -> int:
+        """The time, in microseconds, up to which no more events are waited for."""
+        latest = max((s["last"] for s in spans), default=0)
+        return max(latest - self.late_min * w.MICROS_PER_MINUTE, w.origin_micros(self.origin))
+
+    def _closed_tables(self, spark: SparkSession, spans, after: int, until: int) -> DataFrame:
+        """The bounded tables of the windows that end later than ``after`` and not later than ``until``."""
+        paths = [self._events(s["batch"]) for s in spans if s["last"] >= after - self._longest and s["first"] < until]
+        if not paths:
+            return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+        inside = F.col("ts").between(F.timestamp_micros(F.lit(after - self._longest)), F.timestamp_micros(F.lit(until)))
+        events = spark.read.schema(EVENT_SCHEMA).parquet(*paths).where(inside).dropDuplicates(["event_id"])
+        ends = F.expr(f"{w.origin_micros(self.origin)} + trial * width_min * {w.MICROS_PER_MINUTE}L")
+        windowed = w.assign_windows(events, self.origin, self.widths, self.trials).where((ends > after) & (ends <= until))
+        return m.bounded_user_counts(windowed, self.capacity, self.seed)
+
+    def _save(self, tables: DataFrame, batch_id: int) -> None:
+        # Only this batch's own folders are replaced, so running it again repeats no window.
+        (tables.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("width_min", "batch").parquet(self.path))
 
 
 def read_window_snapshots(spark: SparkSession, path: str, widths=w.DEFAULT_WIDTHS,
@@ -161,21 +123,13 @@ def read_window_snapshots(spark: SparkSession, path: str, widths=w.DEFAULT_WIDTH
     return df.select(*SNAPSHOT_SCHEMA.fieldNames())
 
 
-def run_post_window_stream(spark: SparkSession, posts_folder: str, snapshot_dir: str,
-                           checkpoint_dir: str, origin: datetime = w.DEFAULT_ORIGIN,
-                           widths=w.DEFAULT_WIDTHS, trials: int | None = w.DEFAULT_TRIALS,
-                           capacity: int = m.DEFAULT_CAPACITY, seed: int = m.DEFAULT_SEED,
-                           watermark: str = DEFAULT_WATERMARK,
-                           max_files_per_trigger: int | None = FILES_PER_BATCH,
-                           file_glob: str | None = None) -> None:
-    """Process every available posts file and save the closed windows.
+def run_post_window_stream(spark: SparkSession, posts_folder: str, snapshot_dir: str, work_dir: str,
+                           max_files_per_trigger: int | None = FILES_PER_BATCH, file_glob: str | None = None, **settings) -> None:
+    """Process every available posts file and save the windows that close, then stop.
 
-    Runs until the available input is consumed and the watermark has closed
-    every window it can, then stops; calling it again after new files arrive
-    (or after a crash) continues from the checkpoint.
+    ``settings`` are those of ``WindowSnapshots``. Calling it again after new
+    files arrive, or after a crash, continues from ``work_dir``.
     """
     posts = read_posts_stream(spark, posts_folder, file_glob, max_files_per_trigger)
-    counts = bounded_counts_stream(stream_events(posts, watermark), origin, widths, trials,
-                                   capacity, seed)
-    query = write_window_snapshots(counts, snapshot_dir, checkpoint_dir)
-    query.awaitTermination()
+    snapshots = WindowSnapshots(snapshot_dir, work_dir, **settings)
+    snapshots.start(w.as_events(w.matching_posts(posts))).awaitTermination()
