@@ -154,3 +154,22 @@ def test_approx_count_within_bound(spark, duck_small):
     est = J.approx_api_repo_count(spark, data_dir("sf0.01")).collect()[0].n_estimate
     exact = duck_small.execute(S.COUNT_API_REPOS_SQL).fetchall()[0][0]
     assert abs(est - exact) <= 0.05 * exact + 1
+
+
+def test_report_of_one_pass_answers_each_question(spark):
+    """Rows with nulls, ties and a URL that is watched twice; then no rows at all."""
+    q = J.q
+    logs = [("WARN", "2026-02-09T10:00:00", "22", "api_client", "Failed", "u1", "k1"), ("INFO", None, None, "api_client", "Failed", None, None),
+            ("WARN", "2026-02-09T11:00:00", "3", "mirror", None, "u1", None), ("INFO", "2026-02-09T11:00:00", "22", None, None, "u2", None),
+            (None, "2026-02-09T10:00:00", "3", "api_client", "Successful", "u2", None), ("INFO", None, None, "api_client", "Failed", "u3", "k0")]
+    repos = spark.createDataFrame([("u1",), ("u1",), ("u3",), (None,)], "url string")
+    singles = {name: getattr(q, name) for name in (
+        "count_records", "count_level", "count_api_repos", "top_clients", "top_failing_clients", "busiest_hour", "busiest_repo",
+        "top_failing_keys", "count_client_repos")}
+    watched = {name: getattr(q, name) for name in ("count_watchlist_records", "top_failing_watchlist")}
+    for rows in (logs, []):
+        table = spark.createDataFrame(rows, J.LOG_SCHEMA)
+        answers = {name: ask(table) for name, ask in singles.items()} | {name: ask(table, repos) for name, ask in watched.items()}
+        want = {(name, i + 1, *([None] if len(row) == 1 else []), *row) for name, df in (
+            answers | {"count_watchlist": q.count_watchlist(repos)}).items() for i, row in enumerate(map(tuple, df.collect()))}
+        assert set(map(tuple, q.log_question_report(table, repos).collect())) == want

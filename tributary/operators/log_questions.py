@@ -9,11 +9,14 @@ order by count descending, then by key ascending, and become a single
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast
+from tributary.operators.joins import MAX_BROADCAST_ROWS, checked_broadcast, fits_broadcast
 from tributary.schemas import LOG_COLUMNS
+from tributary.session import materialize
 
 # Relative standard deviation for the distinct-URL estimate (HyperLogLog++).
 APPROX_RSD = 0.01
@@ -192,31 +195,65 @@ def _as_top(question: str, df: DataFrame, key: str) -> DataFrame:
                      F.col(key).cast("string").alias("item"), F.col("n").cast("bigint"))
 
 
+def activity_tallies(logs: DataFrame, level: str = "WARN", client: str = "22") -> DataFrame:
+    """Counts that answer all standard questions about ``logs``, found in one pass.
+
+    ``kind, item`` and seven counts, with a row for every URL, client, hour of day
+    and access key, and one for all rows (``kind`` is ``all``). Each task adds
+    up its rows before the shuffle, so a busy client or URL sends one row from each.
+    """
+    api = F.col("retrieval_stage") == "api_client"
+    failed = F.col("request_status") == "Failed"
+    items = {"all": F.lit(None).cast("string"), "url": F.col("url"), "client": F.col("downloader_id"),
+             "hour": F.substring("timestamp", 12, 2), "key": F.col("access_key")}
+    rows = logs.select(
+        (F.col("logging_level") == level).alias("at_level"), (api & F.col("url").isNotNull()).alias("api_url"),
+        (api & failed).alias("api_failed"), failed.alias("failed"), (F.col("downloader_id") == client).alias("of_client"),
+        F.inline(F.array(*[F.struct(F.lit(kind).alias("kind"), item.alias("item")) for kind, item in items.items()])))
+    counted = ("at_level", "api_url", "api_failed", "failed", "of_client")
+    return (rows.where(F.col("item").isNotNull() | F.col("kind").isin("all", "client", "hour")).groupBy("kind", "item")
+            .agg(F.count("*").alias("n"), *[F.count_if(F.col(c)).alias(c) for c in counted]))
+
+
 def log_question_report(logs: DataFrame, repos: DataFrame) -> DataFrame:
     """The twelve standard questions as one table: ``question, rank, item, n``.
 
     Count questions give one row with rank 1 and no item; top-k questions one
-    row per returned key. ``logs`` should be a stored or cached table, since
-    each question reads it.
+    row per returned key. ``logs`` is read once; the questions are answered from
+    its stored tallies.
     """
-    parts = [
-        _as_count("count_records", count_records(logs)),
-        _as_count("count_level", count_level(logs)),
-        _as_count("count_api_repos", count_api_repos(logs)),
-        _as_top("top_clients", top_clients(logs), "downloader_id"),
-        _as_top("top_failing_clients", top_failing_clients(logs), "downloader_id"),
-        _as_top("busiest_hour", busiest_hour(logs), "hour"),
-        _as_top("busiest_repo", busiest_repo(logs), "url"),
-        _as_top("top_failing_keys", top_failing_keys(logs), "access_key"),
-        _as_count("count_client_repos", count_client_repos(logs)),
-        _as_count("count_watchlist", count_watchlist(repos)),
-        _as_count("count_watchlist_records", count_watchlist_records(logs, repos)),
-        _as_top("top_failing_watchlist", top_failing_watchlist(logs, repos), "url"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tallies = materialize(activity_tallies(logs), "log-tallies")
+    copies = _watched_copies(repos)
+    urls = tallies.where("kind = 'url'")
+    watched = materialize(urls.join(checked_broadcast(copies), F.col("item") == F.col("url")).select(
+        "url", (F.col("n") * F.col("copies")).alias("pairs"), (F.col("failed") * F.col("copies")).alias("failed_pairs")), "watched-urls")
+
+    def total(of: DataFrame, count: str) -> DataFrame:
+        return of.agg(F.coalesce(F.sum(count), F.lit(0)).alias("n"))
+
+    def top(of: DataFrame, count: str, key: str, k: int) -> DataFrame:
+        return (of.where(F.col(count) > 0).select(F.col(key).alias("item"), F.col(count).alias("n"))
+                .orderBy(F.col("n").desc(), F.col("item").asc()).limit(k))
+
+    everything, clients = tallies.where("kind = 'all'"), tallies.where("kind = 'client'")
+    counts = {
+        "count_records": total(everything, "n"),
+        "count_level": total(everything, "at_level"),
+        "count_api_repos": _count(urls.where("api_url > 0")),
+        "count_client_repos": _count(urls.where("of_client > 0")),
+        "count_watchlist": count_watchlist(repos),
+        "count_watchlist_records": total(watched, "pairs"),
+    }
+    tops = {
+        "top_clients": top(clients, "api_url", "item", 10),
+        "top_failing_clients": top(clients, "api_failed", "item", 10),
+        "busiest_hour": top(tallies.where("kind = 'hour'"), "n", "item", 1),
+        "busiest_repo": top(urls, "n", "item", 1),
+        "top_failing_keys": top(tallies.where("kind = 'key'"), "n", "item", 5),
+        "top_failing_watchlist": top(watched, "failed_pairs", "url", 5),
+    }
+    parts = [_as_count(name, df) for name, df in counts.items()] + [_as_top(name, df, "item") for name, df in tops.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def client_failure_rates(logs: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """End-to-end log jobs: each takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 The question jobs parse the raw lines on the fly (one scan, no shuffle before
-their own aggregation). The ETL and report jobs store the parsed table once
-under the shared work folder and answer from the stored copy, so several
-questions do not re-parse the raw text.
+their own aggregation). The report jobs answer all questions from one pass, and
+the ETL jobs store the parsed table under the shared work folder.
 """
 
 from __future__ import annotations
@@ -221,15 +220,8 @@ def crawl_log_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_question_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The twelve standard questions in one table.
-
-    The raw lines are parsed once into a stored table; each question then
-    reads only the columns it needs from that copy.
-    """
-    table = f"{work_path(spark, 'log_report')}/logs"
-    parsed_logs(spark, tables_dir).write.mode("overwrite").parquet(table)
-    logs = spark.read.schema(LOG_SCHEMA).parquet(table)
-    return q.log_question_report(logs, watchlist(spark, tables_dir))
+    """The twelve standard questions in one table, from one pass over the raw lines."""
+    return q.log_question_report(parsed_logs(spark, tables_dir), watchlist(spark, tables_dir))
 
 
 def client_lookup_layout(spark: SparkSession, tables_dir: str, client: str = "22") -> DataFrame:
