@@ -31,10 +31,12 @@ READ_BYTES = 1 << 20          # decompressed at a time
 BATCH_BYTES = 4 << 20         # of record contents handed to Spark at a time
 MIN_REVISIT_BYTES = 0         # payloads from this size on are stored once
 
+ARC_FIELDS = {b"1": 5, b"2": 10}    # of a record's header line, by version
+
 ARC_SCHEMA = """url string, ip string, date string, content_type string, http_head string, payload binary,
-    payload_bytes long, payload_digest string, sequence long"""
+    payload_bytes long, payload_digest string, sequence long, damage string"""
 WARC_SCHEMA = """record_id string, record_type string, uri string, date string, payload_digest string,
-    refers_to string, sequence long, payload_bytes long, stored_digest string"""
+    refers_to string, sequence long, payload_bytes long, stored_digest string, damage string"""
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
@@ -43,6 +45,11 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     ``http_head`` is the response's status line and headers, ``payload`` what
     follows them, ``sequence`` the number in an ``X-Sequence`` header (null if
     none). Empty files and files that hold a version block alone give no rows.
+
+    ``damage`` is null for whole records. A record that the file breaks off in keeps
+    what is there of it, marked ``cut off``. Where a header or version block can't be
+    read, nothing tells where the next record begins: one row marked ``unreadable
+    header``, with the header line as its ``url``, stands for the rest of the file.
     """
     return _files(spark, path).mapInArrow(lambda batches: _tables(_arc_rows, ARC_SCHEMA, batches), ARC_SCHEMA)
 
@@ -53,8 +60,9 @@ def write_warc(records: DataFrame, path: str, min_revisit_bytes: int = MIN_REVIS
     Of the records with equal payloads the one with the largest ``sequence`` is the
     response; the others are revisits without a payload that refer to it.
     Smaller payloads than ``min_revisit_bytes``, and records without a sequence
-    number, are always responses.
+    number, are always responses. Damaged records are left out.
     """
+    records = records.where("damage is null")
     held = (records.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("payload_digest")
             .agg(F.max("sequence").alias("holder"), F.min("sequence").alias("smallest")).where("smallest < holder"))
     holders = materialize(held.select("payload_digest", "holder"), "payload-holders")
@@ -65,7 +73,10 @@ def write_warc(records: DataFrame, path: str, min_revisit_bytes: int = MIN_REVIS
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Header fields of every WARC record under ``path``, with length and digest of the stored payload."""
+    """Header fields of every WARC record under ``path``, with length and digest of the stored payload.
+
+    ``damage`` is ``cut off`` for a record that its file breaks off in, else null.
+    """
     return _files(spark, path).mapInArrow(lambda batches: _tables(_warc_rows, WARC_SCHEMA, batches), WARC_SCHEMA)
 
 
@@ -94,7 +105,11 @@ class _Stream:
             self.rest, self.inflate = memoryview(self.inflate.unused_data + bytes(self.rest)), zlib.decompressobj(31)
         if not len(self.rest):
             return False
-        self.ready += self.inflate.decompress(self.rest[:READ_BYTES])
+        try:
+            self.ready += self.inflate.decompress(self.rest[:READ_BYTES])
+        except zlib.error:                                 # what follows damaged bytes can't be decompressed
+            self.rest = memoryview(b"")
+            return False
         self.rest = self.rest[READ_BYTES:]
         return True
 
@@ -144,16 +159,28 @@ def _arc_rows(stream: _Stream) -> Iterator[tuple]:
     block = stream.upto(b"\n")
     if block is None:
         return
-    version = stream.take(int(block.split(b" ")[-1])).split(b"\n")[0].split(b" ")[0]
-    fields = {b"1": 5, b"2": 10}[version]
+    length = block.split(b" ")[-1]
+    version = stream.take(int(length)).split(b" ")[0] if length.isdigit() else b""
+    if version not in ARC_FIELDS:
+        yield _unreadable(block)
+        return
     while (line := stream.upto(b"\n")) is not None:
         if not line:
             continue                                       # the line feed after each record
-        url, ip, date, kind, *rest = line.decode("utf-8", "replace").rsplit(" ", fields - 1)
-        content = stream.take(int(rest[-1]))
+        header = line.decode("utf-8", "replace").rsplit(" ", ARC_FIELDS[version] - 1)
+        if len(header) < ARC_FIELDS[version] or not line.split(b" ")[-1].isdigit():
+            yield _unreadable(line)
+            return
+        url, ip, date, kind, *_, length = header
+        content = stream.take(int(length))
         head, _, payload = content.partition(b"\r\n\r\n") if content.startswith(b"HTTP/") else (b"", b"", content)
         head = head.decode("utf-8", "replace")
-        yield url, ip, date, kind, head, payload, len(payload), payload_digest(payload), _number(head, "x-sequence")
+        yield (url, ip, date, kind, head, payload, len(payload), payload_digest(payload), _number(head, "x-sequence"),
+               "cut off" if len(content) < int(length) else None)
+
+
+def _unreadable(line: bytes) -> tuple:
+    return (line.decode("utf-8", "replace"), *[None] * 8, "unreadable header")
 
 
 def _iso_date(date: str) -> str:
@@ -187,10 +214,11 @@ def _warc_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _warc_rows(stream: _Stream) -> Iterator[tuple]:
     while (head := stream.upto(b"\r\n\r\n")) is not None:
         fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:])
-        content = stream.take(int(fields["Content-Length"]))
+        length = int(fields["Content-Length"])
+        content = stream.take(length)
         stream.take(len(RECORD_END))
         http, _, payload = content.partition(b"\r\n\r\n") if content.startswith(b"HTTP/") else (b"", b"", content)
         yield (fields["WARC-Record-ID"], fields["WARC-Type"], fields["WARC-Target-URI"], fields["WARC-Date"],
                fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields.get("X-Refers-To-Sequence"),
                _number(http.decode("utf-8", "replace"), "x-sequence"), int(fields["X-Payload-Length"]),
-               payload_digest(payload))
+               payload_digest(payload), "cut off" if len(content) < length else None)

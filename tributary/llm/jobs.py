@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tributary.llm import (decontamination, license_scan, ngram_join, packing, page_text, quality_rules, simhash, token_counts,
                            toxicity, url_tree, vector_codes)
 from tributary.llm.tokenizer import tokenizer_path
-from tributary.session import work_path
+from tributary.session import stored_path
 from tributary.tables import read_table
 
 
@@ -36,9 +36,9 @@ def quality_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_counts_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's token count, by a count table that this run starts."""
+    """Every document's token count; texts that an earlier run has counted are not encoded again."""
     return token_counts.count_tokens(read_table(spark, tables_dir, "documents"),
-                                     tokenizer_path("byte_bpe_50k.json"), work_path(spark, "token-counts"))
+                                     tokenizer_path("byte_bpe_50k.json"), stored_path(spark, "token-counts", tables_dir))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
