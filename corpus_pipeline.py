@@ -1,7 +1,7 @@
 """Filters a document table down to training sequences, stage by stage.
 
-Every stage is written to Parquet and read again before the next one, so each
-can be resumed, inspected and judged by itself.
+Every stage is written to Parquet and read again before the next one, so a lost
+executor costs no earlier stage, and each can be inspected by itself.
 """
 
 from __future__ import annotations
