@@ -6,6 +6,7 @@ import hashlib
 from datetime import datetime, timedelta
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -234,6 +235,30 @@ def test_surprise_report_from_snapshots(spark):
     assert sorted(map(tuple, report.collect())) == sorted(map(tuple, expected.collect()))
 
 
+@pytest.fixture(scope="module")
+def stored_both_ways(spark, tmp_path_factory):
+    """Two data folders with the same made-up posts and topic: tables of one file, and tables of several, latest rows first."""
+    one, several = (str(tmp_path_factory.mktemp(name)) for name in ("one", "several"))
+    at = [T0 + timedelta(minutes=7 * i) for i in range(20)]
+    posts = spark.createDataFrame([(i, t, t, 100 + i % 3, "h", "en", f"#Covid19 #day{i % 2}", None) for i, t in enumerate(at)],
+                                  "post_id long, created_at timestamp, received_at timestamp, user_id long, user_handle string,"
+                                  "lang string, text string, hashtags array<string>")
+    topic = spark.createDataFrame([("user-ids", i % 2, i // 2, t, None, b"7") for i, t in enumerate(at)],
+                                  "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
+    for name, table, arrival in (("posts", posts, "received_at"), ("relay_records", topic, "timestamp")):
+        table.repartitionByRange(3, F.desc(arrival)).write.parquet(f"{several}/{name}.parquet")
+        pq.write_table(pq.read_table(f"{several}/{name}.parquet"), f"{one}/{name}.parquet", coerce_timestamps="us")
+    return one, several
+
+
+@pytest.mark.parametrize("job", [
+    SJ.hashtag_trend_stream,
+])
+def test_stream_of_a_table_in_several_files(spark, stored_both_ways, job):
+    one, several = (sorted(map(tuple, job(spark, folder).collect()), key=repr) for folder in stored_both_ways)
+    assert several == one and one
+
+
 def test_consumer_keeps_records_of_a_lagging_partition(spark, tmp_path):
     """A partition an hour behind arrives in a second run, with one record of the first run again."""
     schema = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"

@@ -15,7 +15,7 @@ from tributary.session import work_path
 from tributary.sources import topic
 from tributary.streaming import live_windows, relay, tag_trends
 from tributary.streaming import windows_stream as ws
-from tributary.tables import read_table
+from tributary.tables import read_table, stream_table
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def user_id_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hashtag_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the posts table and return hashtag use per ten minutes, late posts included."""
     out = work_path(spark, "tag_trends")
-    tag_trends.run_tag_trends(ws.read_posts_stream(spark, tables_dir, "posts.parquet"), out)
+    tag_trends.run_tag_trends(stream_table(spark, tables_dir, "posts", ws.FILES_PER_BATCH), out)
     return tag_trends.read_tag_trends(spark, out)
 
 
