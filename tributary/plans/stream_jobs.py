@@ -127,10 +127,10 @@ def hashtag_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _watched_posts(spark: SparkSession, tables_dir: str) -> live_windows.SavedPanes:
     """Streams the posts table to its end and gives access to what was counted."""
     out = work_path(spark, "live_windows")
-    posts = ws.read_posts_stream(spark, tables_dir, "posts.parquet")
-    live_windows.run_live_windows(w.as_events(w.matching_posts(posts)), out)
+    events = w.as_events(w.matching_posts(stream_table(spark, tables_dir, "posts")))
+    live_windows.run_live_windows(events, out)
     live_windows.advance_clock(spark, out, live_windows.END_OF_STREAM)
-    live_windows.run_live_windows(w.as_events(w.matching_posts(posts)), out)
+    live_windows.run_live_windows(events, out)
     return live_windows.SavedPanes(spark, out)
 
 
