@@ -68,12 +68,17 @@ def stream_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return w.stream_progress(_events(spark, tables_dir))
 
 
+def _saved_windows(spark: SparkSession, tables_dir: str) -> str:
+    """Streams the posts table to its end; the folder in which its closed windows are saved."""
+    snapshots = work_path(spark, "window_snapshots")
+    events = w.as_events(w.matching_posts(stream_table(spark, tables_dir, "posts")))
+    ws.WindowSnapshots(snapshots, work_path(spark, "window_stream_checkpoint")).start(events).awaitTermination()
+    return snapshots
+
+
 def post_window_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the posts table, save every closed window, return the saved rows."""
-    snapshots = work_path(spark, "window_snapshots")
-    ws.run_post_window_stream(spark, tables_dir, snapshots,
-                              work_path(spark, "window_stream_checkpoint"),
-                              file_glob="posts.parquet")
+    snapshots = _saved_windows(spark, tables_dir)
     return ws.read_window_snapshots(spark, snapshots)
 
 
