@@ -32,13 +32,10 @@ FILES_PER_BATCH = 100
 SPANS_SCHEMA = "batch long, first long, last long"
 
 
-def read_posts_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
-    """Posts Parquet files in ``folder`` (those matching ``file_glob``) as a stream."""
-    options = {"pathGlobFilter": file_glob} if file_glob else {}
-    if max_files_per_trigger:
-        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    schema = spark.read.options(**options).parquet(folder).schema
+def read_posts_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Posts Parquet files in ``folder`` as a stream."""
+    options = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+    schema = spark.read.parquet(folder).schema
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
@@ -124,12 +121,12 @@ def read_window_snapshots(spark: SparkSession, path: str, widths=w.DEFAULT_WIDTH
 
 
 def run_post_window_stream(spark: SparkSession, posts_folder: str, snapshot_dir: str, work_dir: str,
-                           max_files_per_trigger: int | None = FILES_PER_BATCH, file_glob: str | None = None, **settings) -> None:
+                           max_files_per_trigger: int | None = FILES_PER_BATCH, **settings) -> None:
     """Process every available posts file and save the windows that close, then stop.
 
     ``settings`` are those of ``WindowSnapshots``. Calling it again after new
     files arrive, or after a crash, continues from ``work_dir``.
     """
-    posts = read_posts_stream(spark, posts_folder, file_glob, max_files_per_trigger)
+    posts = read_posts_stream(spark, posts_folder, max_files_per_trigger)
     snapshots = WindowSnapshots(snapshot_dir, work_dir, **settings)
     snapshots.start(w.as_events(w.matching_posts(posts))).awaitTermination()
