@@ -115,7 +115,7 @@ def user_id_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = work_path(spark, "relay")
     publish_user_ids(spark, tables_dir).write.parquet(f"{out}/published")
-    relay.run_consumer(spark, tables_dir, out, file_glob="relay_records.parquet")
+    relay.run_consumer(spark, tables_dir, out, stream_table(spark, tables_dir, "relay_records"))
     return relay.read_consumed(spark, out)
 
 

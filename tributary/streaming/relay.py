@@ -71,11 +71,9 @@ def merged_ranges(seen: DataFrame, records: DataFrame) -> DataFrame:
             .agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run"))
 
 
-def read_records_stream(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
+def read_records_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered topic records stored as Parquet files in ``folder``, read as a stream."""
-    options = {"pathGlobFilter": file_glob} if file_glob else {}
-    schema = spark.read.options(**options).parquet(folder).schema
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    return spark.readStream.schema(spark.read.parquet(folder).schema).parquet(folder)
 
 
 def _write_batch(out_dir: str):
@@ -95,14 +93,13 @@ def _write_batch(out_dir: str):
 
 
 def run_consumer(spark: SparkSession, records_folder: str, out_dir: str,
-                 stream: DataFrame | None = None,
-                 file_glob: str | None = None) -> None:
+                 stream: DataFrame | None = None) -> None:
     """Consume what is available, write events and rejects under ``out_dir``, stop.
 
     ``stream`` may be a Kafka stream from ``read_topic_stream``; by default
     the delivered records in ``records_folder`` are replayed.
     """
-    records = stream if stream is not None else read_records_stream(spark, records_folder, file_glob)
+    records = stream if stream is not None else read_records_stream(spark, records_folder)
     spark.createDataFrame([], SEEN_SCHEMA).write.mode("overwrite").parquet(f"{out_dir}/seen/batch=-1")
     query = (records.writeStream
              .foreachBatch(_write_batch(out_dir))
