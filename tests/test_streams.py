@@ -259,6 +259,7 @@ def stored_both_ways(spark, tmp_path_factory):
     SJ.read_window_snapshots,
     SJ.surprise_report,
     SJ.user_id_relay,
+    SJ.write_window_snapshots,
 ])
 def test_stream_of_a_table_in_several_files(spark, stored_both_ways, job):
     one, several = (sorted(map(tuple, job(spark, folder).collect()), key=repr) for folder in stored_both_ways)
