@@ -75,5 +75,15 @@ def test_very_deep_wide_and_unbalanced_pages(spark):
     assert all(texts[200 + n] == " ".join(f"{n} {i}" for i in range(3_000)) for n in range(10))
 
 
+@pytest.mark.parametrize("n", [10, 1_000])
+def test_places_meet_whatever_the_size_of_the_pages(n):
+    """A table stands between n paragraphs on both sides, once after and once before another element."""
+    text = lambda key: ["#", 1, {str(key): 1}]
+    around = lambda page, *middle: ["", 1, [*(["p", 1, [text(page * n + i)]] for i in range(n)), *middle, *(["p", 1, [text(i)]] for i in range(n))]]
+    table = ["table", 1, [text(-1)]]
+    merged = page_text.merge_trees(around(1, ["ul", 1, []], table), around(2, table, ["ol", 1, []]))
+    assert [node for node in merged[2] if node[0] == "table"] == [["table", 2, [["#", 2, {"-1": 2}]]]]
+
+
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

@@ -20,10 +20,12 @@ import html
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from math import isqrt
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -58,7 +60,6 @@ BOX_WORDS = frozenset("area bar bottom box button buttons center column containe
 MAIN_TAGS = frozenset(("article", "main"))
 
 MAX_DEPTH = 64                # elements told apart around a text; those further in count as one
-MAX_ALIGNED = 1_000_000       # largest product of two trees' sizes that is aligned in full
 
 PARTS = "host string, part long, template string"
 
@@ -220,40 +221,102 @@ def _tree(blocks: list[Block]) -> list:
     return root
 
 
-def _score(a: list, b: list) -> int:
-    """Nodes that meet when one tree is laid over the other; equal texts count twice."""
-    if a[0] != b[0]:
-        return 0
-    if a[0] == "#":
-        return 2 if a[2].keys() & b[2].keys() else 1
-    return 1 + _table(a[2], b[2])[-1][-1]
-
+@dataclass(frozen=True)
+class Form:
+    """All that the score of a subtree depends on; equal subtrees share one."""
+    label: str
+    children: tuple[int, ...]
+    texts: frozenset[str]     # those that the other tree has too
+    plain: int                # the same form without texts
 
-def _table(a: list, b: list) -> list[list[int]]:
-    rows = [[0] * (len(b) + 1)]
-    for x in a:
-        last, row = rows[-1], [0]
-        for j, y in enumerate(b):
-            row.append(max(row[j], last[j + 1], last[j] + _score(x, y)))
-        rows.append(row)
-    return rows
 
+class TreeMatching:
+    """Simple tree matching of two trees: scores of subtrees, and the children that meet.
 
-def _size(tree: list) -> int:
-    return 1 if tree[0] == "#" else 1 + sum(map(_size, tree[2]))
+    Each pair of different forms is scored once, and rows of the alignment table are
+    computed as a whole, so that pages with many thousands of blocks can be aligned too.
+    """
 
+    def __init__(self, a: list, b: list) -> None:
+        self.shared = _text_keys(a) & _text_keys(b)
+        self.numbers: dict[tuple, int] = {}
+        self.forms: list[Form] = []
+        self.scores: dict[tuple[int, int], int] = {}
+        self.left, self.right = ([self._form(child) for child in tree[2]] for tree in (a, b))
 
-def _in_step(left: list, right: list) -> list:
-    """Children of two very large nodes: equal ones from the start and the end meet, the others stay apart."""
-    same = 0
-    while same < min(len(left), len(right)) and left[same][0] == right[same][0]:
-        same += 1
-    tail = 0
-    while tail < min(len(left), len(right)) - same and left[-1 - tail][0] == right[-1 - tail][0]:
-        tail += 1
-    pairs = [merge_trees(x, y) for x, y in zip(left[:same], right[:same], strict=True)]
-    ends = [merge_trees(x, y) for x, y in zip(left[len(left) - tail:], right[len(right) - tail:], strict=True)]
-    return [*pairs, *left[same:len(left) - tail], *right[same:len(right) - tail], *ends]
+    def _form(self, node: list) -> int:
+        if node[0] == "#":
+            return self._number("#", (), self.shared.intersection(node[2]))
+        children = tuple(map(self._form, node[2]))
+        return self._number(node[0], children, frozenset().union(*(self.forms[c].texts for c in children)))
+
+    def _number(self, label: str, children: tuple[int, ...], texts: frozenset[str]) -> int:
+        form = (label, children, texts)
+        if form not in self.numbers:
+            plain = self._number(label, tuple(self.forms[c].plain for c in children), frozenset()) if texts else len(self.forms)
+            self.numbers[form] = len(self.forms)
+            self.forms.append(Form(*form, plain))
+        return self.numbers[form]
+
+    def score(self, x: int, y: int) -> int:
+        """Nodes that meet when one subtree is laid over the other; equal texts count twice."""
+        a, b = self.forms[x], self.forms[y]
+        if a.label != b.label:
+            return 0
+        same = not a.texts.isdisjoint(b.texts)
+        pair = (x, y) if same else (a.plain, b.plain)
+        if pair not in self.scores:
+            last = None
+            for last in self._rows(a.children, b.children):
+                pass
+            self.scores[pair] = 1 + (same if a.label == "#" else 0 if last is None else int(last[-1]))
+        return self.scores[pair]
+
+    def _rows(self, left: Sequence[int], right: Sequence[int], row: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """Rows of the alignment table after ``row``: the best score of the children so far with each start of ``right``."""
+        row = np.zeros(len(right) + 1, dtype=np.int64) if row is None else row
+        kinds, kind = np.unique([self.forms[y].plain for y in right], return_inverse=True)
+        places: dict[int, list[int]] = {}
+        holders: dict[str, set[int]] = {}
+        for j, y in enumerate(right):
+            places.setdefault(y, []).append(j)
+            for text in self.forms[y].texts:
+                holders.setdefault(text, set()).add(y)
+        for x in left:
+            form = self.forms[x]
+            gains = np.array([self.score(form.plain, int(k)) for k in kinds], dtype=np.int64)[kind]
+            for y in set().union(*(holders.get(text, ()) for text in form.texts)):
+                gains[places[y]] = self.score(x, y)
+            row = np.concatenate(([0], np.maximum.accumulate(np.maximum(row[1:], row[:-1] + gains)))) if right else row
+            yield row
+
+    def steps(self) -> Iterator[tuple[int | None, int | None]]:
+        """From the last child to the first: the places of two that meet, or of one that stays alone.
+
+        Only some rows of the table are kept; those between them are computed again.
+        """
+        every = isqrt(len(self.left)) + 1
+        kept = [np.zeros(len(self.right) + 1, dtype=np.int64)]
+        kept += [row for i, row in enumerate(self._rows(self.left, self.right), 1) if i % every == 0]
+        i, j = len(self.left), len(self.right)
+        for block in range(i // every, -1, -1):
+            first = block * every
+            rows = [kept[block], *self._rows(self.left[first:first + every], self.right, kept[block])]
+            while i > first or (j and not first):
+                here = rows[i - first]
+                if i > first and here[j] == rows[i - first - 1][j]:
+                    i -= 1
+                    yield i, None
+                elif j and here[j] == here[j - 1]:
+                    j -= 1
+                    yield None, j
+                else:
+                    i, j = i - 1, j - 1
+                    yield i, j
+
+
+def _text_keys(tree: list) -> frozenset[str]:
+    return frozenset(tree[2]) if tree[0] == "#" else frozenset().union(*map(_text_keys, tree[2]))
 
 
 def merge_trees(a: list, b: list) -> list:
@@ -268,20 +331,8 @@ def merge_trees(a: list, b: list) -> list:
     left, right, merged = a[2], b[2], []
     if [x[0] for x in left] == [y[0] for y in right]:
         return [a[0], a[1] + b[1], [merge_trees(x, y) for x, y in zip(left, right, strict=True)]]
-    if _size(a) * _size(b) > MAX_ALIGNED:
-        return [a[0], a[1] + b[1], _in_step(left, right)]
-    rows = _table(left, right)
-    i, j = len(left), len(right)
-    while i or j:
-        if i and rows[i][j] == rows[i - 1][j]:
-            i -= 1
-            merged.append(left[i])
-        elif j and rows[i][j] == rows[i][j - 1]:
-            j -= 1
-            merged.append(right[j])
-        else:
-            i, j = i - 1, j - 1
-            merged.append(merge_trees(left[i], right[j]))
+    for i, j in TreeMatching(a, b).steps():
+        merged.append(right[j] if i is None else left[i] if j is None else merge_trees(left[i], right[j]))
     return [a[0], a[1] + b[1], merged[::-1]]
 
 
