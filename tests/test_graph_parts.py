@@ -52,3 +52,13 @@ def test_parts_and_profile(spark, name):
     assert row.clustering == pytest.approx(sum(shares) / max(1, len(shares)))
     assert tuple(row)[:4] == (len(both), len(links), sum((b, a) in links for a, b in links) // 2, sum(closed.values()) // 3)
     assert tuple(row)[5:] == tuple(x for s in sizes for x in (len(s), max(s, default=0)))
+
+
+def test_largest_part_is_complete_after_one_turn(spark, monkeypatch):
+    """Its arcs are the bulk of a graph, so no later turn should read them again."""
+    turns, reach = [], graph_parts._reach
+    monkeypatch.setattr(graph_parts, "_reach", lambda *given: turns.append(given) or reach(*given))
+    ring = [(i, (i + step) % 10) for i in range(10) for step in (1, 3)]
+    edges = spark.createDataFrame([*ring, *((i, i % 10) for i in range(10, 200))], "src long, dst long")
+    assert {tuple(r) for r in graph_parts.strong_components(edges).where("id < 10").collect()} == {(i, 0) for i in range(10)}
+    assert len(turns) == 1

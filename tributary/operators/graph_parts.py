@@ -9,40 +9,51 @@ from pyspark.sql import functions as F
 
 from tributary.operators.components import connected_components
 from tributary.operators.graph import graph_vertices
+from tributary.operators.joins import checked_broadcast
+from tributary.operators.kept_edges import keep_edges
 from tributary.session import materialize
 
 
-def _rank(vertex: str, turn: int) -> Column:
-    """A number for each id, in an order that differs by turn; no two ids share one."""
-    return F.col(vertex).bitwiseXOR(F.xxhash64(F.lit(turn)))
+def _rank(vertex: str, lowest: int) -> Column:
+    """A number for each id; no two ids share one, and ``lowest`` has the smallest of all."""
+    return F.col(vertex).bitwiseXOR(F.lit(lowest ^ -2**63))
 
 
-def _reach(arcs: DataFrame, turn: int) -> DataFrame:
+def _hub(arcs: DataFrame, turn: int) -> int:
+    """A vertex with many arcs both in and out, which most likely lies in the largest component."""
+    ends = arcs.select(F.explode(F.array(F.struct(F.col("src").alias("id"), F.lit(1).alias("out")), F.struct(F.col("dst").alias("id"), F.lit(0).alias("out")))).alias("end"))
+    degrees = ends.groupBy("end.id").agg(F.sum("end.out").alias("outgoing"), F.count("*").alias("all"))
+    both = F.least("outgoing", F.col("all") - F.col("outgoing"))
+    return degrees.agg(F.max_by("id", F.struct(both, F.xxhash64("id", F.lit(turn))))).first()[0]
+
+
+def _reach(arcs: DataFrame, lowest: int) -> DataFrame:
     """``id, above, below``: the lowest rank among the vertices that reach ``id`` and among those it reaches.
 
     Besides its neighbours' values, each vertex takes over those of the two
     vertices it knows so far. The distance covered thus grows by a factor in
-    each round, and long paths need few rounds.
+    each round, and long paths need few rounds. The arcs stay where they are, and
+    only values that the last round changed are passed on.
     """
-    start = graph_vertices(arcs).withColumn("rank", _rank("id", turn))
-    state = materialize(start.select("id", "rank", F.col("rank").alias("above"), F.col("rank").alias("below")), "reach")
-    before = None
-    while True:
-        known = state.select("rank", F.col("above").alias("further_up"), F.col("below").alias("further_down"))
-        unknown = F.lit(None).cast("long")
-        news = [
-            state.select("id", "above", "below"),
-            arcs.join(state, arcs.src == state.id).select(F.col("dst").alias("id"), "above", unknown.alias("below")),
-            arcs.join(state, arcs.dst == state.id).select(F.col("src").alias("id"), unknown.alias("above"), "below"),
-            state.select("id", "above").join(known, F.col("above") == F.col("rank")).select("id", F.col("further_up").alias("above"), unknown.alias("below")),
-            state.select("id", "below").join(known, F.col("below") == F.col("rank")).select("id", unknown.alias("above"), F.col("further_down").alias("below")),
-        ]
-        lowest = reduce(DataFrame.unionByName, news).groupBy("id").agg(F.min("above").alias("above"), F.min("below").alias("below"))
-        state = materialize(lowest.select("id", _rank("id", turn).alias("rank"), "above", "below"), "reach")
-        total = state.agg(*[F.sum(F.col(c).cast("decimal(38,0)")) for c in ("above", "below")]).first()
-        if total == before:
-            return state
-        before = total
+    state = materialize(graph_vertices(arcs).select("id", _rank("id", lowest).alias("rank")).select(
+        "id", "rank", F.col("rank").alias("above"), F.col("rank").alias("below"), F.lit(True).alias("new_above"), F.lit(True).alias("new_below")), "reach")
+    kept = {"above": keep_edges(arcs, "src"), "below": keep_edges(arcs, "dst")}
+    while not state.where("new_above or new_below").isEmpty():
+        news = []
+        for side, edges, end in (("above", kept["above"], "dst"), ("below", kept["below"], "src")):
+            changed = state.where(f"new_{side}").select("id", "rank", side)
+            few = checked_broadcast(changed.select(F.col("id").alias("from"), F.col("rank").alias("from_rank"), F.col(side).alias("value")))
+            heard = (edges.with_scores(changed.select("id", side)).select(F.col(end).alias("id"), side)
+                     .union(state.join(few, F.col(side) == F.col("from_rank")).select("id", "value"))
+                     .union(state.join(few, F.col("rank") == F.col("value")).select("from", side)))
+            news.append(heard.groupBy("id").agg(F.min(side).alias(f"{side}_heard")))
+        heard = checked_broadcast(materialize(news[0].join(news[1], "id", "full"), "heard"))
+        lower = {side: F.coalesce(F.col(f"{side}_heard") < F.col(side), F.lit(False)) for side in kept}
+        state = materialize(state.join(heard, "id", "left").select(
+            "id", "rank", *[F.least(side, f"{side}_heard").alias(side) for side in kept], *[lower[side].alias(f"new_{side}") for side in kept]), "reach")
+    for edges in kept.values():
+        edges.forget()
+    return state.select("id", "above", "below")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -51,14 +62,16 @@ def strong_components(edges: DataFrame) -> DataFrame:
     ``strong_id`` is the smallest id of the vertices that reach each other.
     In each turn every vertex learns the lowest-ranked vertex that reaches it
     and the lowest-ranked one that it reaches. Where both are the same vertex,
-    a component is complete. Edges whose ends learned different vertices
-    connect different components and are dropped, which leaves ever smaller
+    a component is complete. It needs no more arcs. Arcs whose ends learned different
+    vertices connect different components and are dropped too, which leaves ever smaller
     parts: the expected number of turns grows with the logarithm of the graph.
+    A well connected vertex has the lowest rank, so that the largest component
+    is mostly complete after the first turn.
     """
     arcs = materialize(edges.where("src <> dst").select("src", "dst").distinct(), "arcs")
     parts, turn = [], 0
     while not arcs.isEmpty():
-        state = _reach(arcs, turn)
+        state = _reach(arcs, _hub(arcs, turn))
         done = state.where("above = below")
         smallest = done.groupBy("above").agg(F.min("id").alias("strong_id"))
         parts.append(done.join(smallest, "above").select("id", "strong_id"))
@@ -78,9 +91,14 @@ def graph_components(edges: DataFrame) -> DataFrame:
     and reaches back. Edges with a null end are ignored.
     """
     edges = edges.where("src is not null and dst is not null").select("src", "dst")
-    weak = connected_components(edges).select(F.col("vertex").alias("id"), F.col("component").alias("weak_id"))
-    return (graph_vertices(edges).join(weak, "id", "left").join(strong_components(edges), "id", "left")
-            .select("id", F.coalesce("weak_id", "id").alias("weak_id"), F.coalesce("strong_id", "id").alias("strong_id")))
+    strong = materialize(graph_vertices(edges).join(strong_components(edges), "id", "left")
+                         .select("id", F.coalesce("strong_id", "id").alias("strong_id")), "strong-parts")
+    # Weak parts are made of whole strong ones, so only the edges between those matter.
+    a, b = (strong.select(F.col("id").alias(end), F.col("strong_id").alias(f"{end}_part")) for end in ("src", "dst"))
+    between = (edges.join(a, "src").select("dst", "src_part").distinct().join(b, "dst")
+               .where("src_part <> dst_part").select(F.col("src_part").alias("src"), F.col("dst_part").alias("dst")))
+    weak = connected_components(between).select(F.col("vertex").alias("strong_id"), F.col("component").alias("weak_id"))
+    return strong.join(weak, "strong_id", "left").select("id", F.coalesce("weak_id", "strong_id").alias("weak_id"), "strong_id")
 
 
 def _corners(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
