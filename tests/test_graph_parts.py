@@ -62,3 +62,14 @@ def test_largest_part_is_complete_after_one_turn(spark, monkeypatch):
     edges = spark.createDataFrame([*ring, *((i, i % 10) for i in range(10, 200))], "src long, dst long")
     assert {tuple(r) for r in graph_parts.strong_components(edges).where("id < 10").collect()} == {(i, 0) for i in range(10)}
     assert len(turns) == 1
+
+
+def test_arcs_on_no_cycle_take_no_part_in_the_search(spark, monkeypatch):
+    """Chains into and out of a ring are dropped before any vertex learns what it reaches."""
+    searched, reach = [], graph_parts._reach
+    monkeypatch.setattr(graph_parts, "_reach", lambda arcs, lowest: searched.append(arcs.count()) or reach(arcs, lowest))
+    ring = [(i, (i + 1) % 5) for i in range(5)]
+    loose = [(a, b) for i in range(10, 50) for a, b in ((i, i % 5), (i % 5, i + 100))]
+    edges = spark.createDataFrame([*ring, *loose], "src long, dst long")
+    assert {tuple(r) for r in graph_parts.strong_components(edges).collect()} == {(i, 0) for i in range(5)}
+    assert searched == [len(ring)]

@@ -19,6 +19,25 @@ def _rank(vertex: str, lowest: int) -> Column:
     return F.col(vertex).bitwiseXOR(F.lit(lowest ^ -2**63))
 
 
+def _inner_arcs(arcs: DataFrame) -> DataFrame:
+    """The arcs without most of those that lie on no cycle.
+
+    A vertex that no arc enters, or none leaves, is on no cycle and goes with its
+    arcs, after which others may have lost their last arc in or out. Passes go on
+    while each removes at least a third of the arcs, so all of them together
+    handle at most three times the arcs of the first.
+    """
+    before, left = None, arcs.count()
+    while left and (before is None or 3 * left <= 2 * before):
+        entered = arcs.select(F.col("dst").alias("id")).distinct()
+        inner = checked_broadcast(materialize(arcs.select(F.col("src").alias("id")).distinct().join(entered, "id", "left_semi"), "inner-vertices"))
+        for end in ("src", "dst"):
+            arcs = arcs.join(inner.withColumnRenamed("id", end), end, "left_semi")
+        arcs = materialize(arcs.select("src", "dst"), "inner-arcs")
+        before, left = left, arcs.count()
+    return arcs
+
+
 def _hub(arcs: DataFrame, turn: int) -> int:
     """A vertex with many arcs both in and out, which most likely lies in the largest component."""
     ends = arcs.select(F.explode(F.array(F.struct(F.col("src").alias("id"), F.lit(1).alias("out")), F.struct(F.col("dst").alias("id"), F.lit(0).alias("out")))).alias("end"))
@@ -60,15 +79,15 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """``id, strong_id`` for the vertices that share a cycle with another one.
 
     ``strong_id`` is the smallest id of the vertices that reach each other.
-    In each turn every vertex learns the lowest-ranked vertex that reaches it
-    and the lowest-ranked one that it reaches. Where both are the same vertex,
+    Arcs at vertices that no cycle can pass are dropped first. In each turn every
+    vertex learns the lowest-ranked vertex that reaches it and the lowest-ranked one that it reaches. Where both are the same vertex,
     a component is complete. It needs no more arcs. Arcs whose ends learned different
     vertices connect different components and are dropped too, which leaves ever smaller
     parts: the expected number of turns grows with the logarithm of the graph.
     A well connected vertex has the lowest rank, so that the largest component
     is mostly complete after the first turn.
     """
-    arcs = materialize(edges.where("src <> dst").select("src", "dst").distinct(), "arcs")
+    arcs = materialize(_inner_arcs(edges.where("src <> dst").select("src", "dst")).distinct(), "arcs")
     parts, turn = [], 0
     while not arcs.isEmpty():
         state = _reach(arcs, _hub(arcs, turn))
@@ -91,12 +110,14 @@ def graph_components(edges: DataFrame) -> DataFrame:
     and reaches back. Edges with a null end are ignored.
     """
     edges = edges.where("src is not null and dst is not null").select("src", "dst")
-    strong = materialize(graph_vertices(edges).join(strong_components(edges), "id", "left")
-                         .select("id", F.coalesce("strong_id", "id").alias("strong_id")), "strong-parts")
+    joined = checked_broadcast(materialize(strong_components(edges), "strong-parts"))
+    strong = graph_vertices(edges).join(joined, "id", "left").select("id", F.coalesce("strong_id", "id").alias("strong_id"))
     # Weak parts are made of whole strong ones, so only the edges between those matter.
-    a, b = (strong.select(F.col("id").alias(end), F.col("strong_id").alias(f"{end}_part")) for end in ("src", "dst"))
-    between = (edges.join(a, "src").select("dst", "src_part").distinct().join(b, "dst")
-               .where("src_part <> dst_part").select(F.col("src_part").alias("src"), F.col("dst_part").alias("dst")))
+    between = edges
+    for end in ("src", "dst"):
+        part = joined.select(F.col("id").alias(end), F.col("strong_id").alias("part"))
+        between = between.join(part, end, "left").withColumn(end, F.coalesce("part", end)).select("src", "dst")
+    between = between.where("src <> dst")
     weak = connected_components(between).select(F.col("vertex").alias("strong_id"), F.col("component").alias("weak_id"))
     return strong.join(weak, "strong_id", "left").select("id", F.coalesce("weak_id", "strong_id").alias("weak_id"), "strong_id")
 
@@ -106,15 +127,17 @@ def _corners(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
 
     Every pair points to its vertex of higher degree. A list of the vertices
     pointed to then has at most the square root of twice the number of pairs,
-    also for a vertex that all others know, and each triangle is found once.
+    also for a vertex that all others know. Each vertex of a list is sent only
+    those after it, as it points to no others, and each triangle is found once.
     """
-    a, b = (degrees.select(F.col("id").alias(end), F.col("degree").alias(f"degree_{end}")) for end in "ab")
-    up = F.struct("degree_a", "a") < F.struct("degree_b", "b")
-    pointed = materialize(pairs.join(a, "a").join(b, "b").select(
-        F.when(up, F.col("a")).otherwise(F.col("b")).alias("u"), F.when(up, F.col("b")).otherwise(F.col("a")).alias("v")), "pointed-pairs")
-    lists = pointed.groupBy("u").agg(F.collect_list("v").alias("list"))
-    common = (pointed.join(lists, "u").join(lists.select(F.col("u").alias("v"), F.col("list").alias("other")), "v")
-              .select("u", "v", F.array_intersect("list", "other").alias("third")).where("size(third) > 0"))
+    # A vertex with one neighbour is in no triangle.
+    a, b = (degrees.where("degree > 1").select(F.col("id").alias(end), F.struct("degree", "id").alias(f"at_{end}")) for end in "ab")
+    pointed = pairs.select("a", "b").join(a, "a").join(b, "b").select(F.least("at_a", "at_b").alias("low"), F.greatest("at_a", "at_b").alias("high"))
+    lists = materialize(pointed.groupBy(F.col("low.id").alias("u")).agg(F.array_sort(F.collect_list("high"))["id"].alias("list")), "pointed-lists")
+    sent = (lists.select("u", "list", F.posexplode("list").alias("at", "v")).where("at + 1 < size(list)")
+            .select("u", "v", F.expr("slice(list, at + 2, size(list))").alias("later")))
+    common = (sent.join(lists.select(F.col("u").alias("v"), F.col("list").alias("other")).hint("shuffle_hash"), "v")
+              .select("u", "v", F.array_intersect("later", "other").alias("third")).where("size(third) > 0"))
     found = F.expr("concat(array(struct(u as id, size(third) as n), struct(v as id, size(third) as n)), transform(third, w -> struct(w as id, 1 as n)))")
     return common.select(F.inline(found)).groupBy("id").agg(F.sum("n").alias("triangles"))
 
@@ -126,8 +149,9 @@ def graph_profile(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where("src is not null and dst is not null").select("src", "dst")
     parts = materialize(graph_components(edges), "components")
-    pairs = materialize(edges.where("src <> dst").distinct().groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-                        .agg(F.count("*").alias("directions")), "neighbours")
+    directions = F.max(F.expr("int(src < dst)")) + F.max(F.expr("int(src > dst)"))
+    pairs = materialize(edges.where("src <> dst").groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+                        .agg(directions.alias("directions")), "neighbours")
     degrees = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree")), "degrees")
     share = F.when(F.col("degree") > 1, 2 * F.col("triangles") / (F.col("degree") * (F.col("degree") - 1)))
     clustered = parts.select("id").join(degrees, "id", "left").join(_corners(pairs, degrees), "id", "left")
