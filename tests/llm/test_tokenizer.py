@@ -7,6 +7,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
+from tributary.llm import tokenizer
 from tributary.llm.token_counts import count_tokens, stored_counts
 from tributary.llm.tokenizer import TextEncoder, tokenizer_path
 
@@ -48,3 +49,15 @@ def test_counts_are_cached_by_text_and_tokenizer(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert count_tokens(docs, tokenizer_path("byte_bpe_50k.json"), str(tmp_path / "c")).count() == 0
+
+
+def test_recurring_pieces_are_encoded_once(monkeypatch):
+    """A word of every text is not encoded again each time that older pieces make room."""
+    monkeypatch.setattr(tokenizer, "MAX_PIECES", 3)
+    own, asked = TextEncoder(tokenizer_path("word_bpe_49k.json")), []
+    encode = own.packed.encode
+    monkeypatch.setattr(own.packed, "encode", lambda piece: asked.append(piece) or encode(piece))
+    for word in ("one", "two", "three", "four", "five", "six", "seven", "eight", "nine"):
+        own.packed_ids(f"again {word}")
+    assert len(asked) == len(set(asked))
+    assert len(own.packed) + len(own.packed.older) < 10
